@@ -277,3 +277,47 @@ _PERK_NIGHT_COLS = [("user_id", False), ("num_clicks", False), ("num_sessions",
 NULL_PROFILE_SQL = (f"WITH {PERKS_WITH_NIGHTS} SELECT column_name, null_percent, "
                     f"null_percent > 5 AS flagged FROM ("
                     + _null_profile_sql("t", _PERK_NIGHT_COLS, "perks_nights") + ")")
+
+
+def _clean_features_sql() -> str:
+    doubles = ["avg_session_duration", "avg_bags", "age", "money_spent_hotel",
+               "time_after_booking", "avg_km_flown", "avg_nights_per_trip"]
+    strings = ["gender", "home_country", "perk"]
+    stats = ["count(*) AS n"]
+    for c in doubles:
+        stats.append(f"count(*) FILTER (WHERE {c} IS NULL OR isnan({c})) AS {c}_m")
+        stats.append(f"median({c}) AS {c}_med")
+    for c in strings:
+        stats.append(f"count(*) FILTER (WHERE {c} IS NULL) AS {c}_m")
+
+    def filled(c: str) -> str:
+        if c in doubles:
+            return (f"CASE WHEN 100.0 * {c}_m / n > 5 THEN coalesce({c}, {c}_med) "
+                    f"ELSE {c} END AS {c}")
+        if c in strings:
+            return f"CASE WHEN 100.0 * {c}_m / n > 5 THEN coalesce({c}, 'Unknown') ELSE {c} END AS {c}"
+        return c
+
+    order = ["user_id", "num_clicks", "num_sessions", "avg_session_duration", "avg_bags", "age",
+             "birthdate", "gender", "married", "has_children", "home_country", "num_trips",
+             "num_flights", "money_spent_hotel", "time_after_booking", "avg_km_flown", "perk",
+             "avg_nights_per_trip"]
+    encode = {
+        "gender": "CAST(CASE WHEN gender = 'F' THEN 1 ELSE 0 END AS INTEGER) AS gender",
+        "married": "CAST(CASE WHEN married THEN 1 ELSE 0 END AS INTEGER) AS married",
+        "has_children": "CAST(CASE WHEN has_children THEN 1 ELSE 0 END AS INTEGER) AS has_children",
+        "home_country": "CAST(CASE WHEN home_country = 'canada' THEN 1 ELSE 0 END AS INTEGER) "
+                        "AS home_country",
+    }
+    return (f"{PERKS_WITH_NIGHTS},\n"
+            f"fill_stats AS (SELECT {', '.join(stats)} FROM perks_nights),\n"
+            f"imputed AS (SELECT {', '.join(filled(c) for c in order)} "
+            f"FROM perks_nights, fill_stats),\n"
+            f"clean AS (SELECT {', '.join(encode.get(c, c) for c in order)} FROM imputed)")
+
+
+CLEAN_CTES = _clean_features_sql()
+
+CLEAN_FEATURES = "WITH " + CLEAN_CTES
+
+CLEAN_USER_FEATURES_SQL = CLEAN_FEATURES + " SELECT * FROM clean"
