@@ -9,6 +9,14 @@ Every operator is a ``DataFrame -> DataFrame`` function; the jobs in
 ``faresight.plans`` wire them together over tables read by ``faresight.sources``.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from faresight.config import SegmentationConfig
 
+# The NumPy kernels that run inside mapInPandas are shipped with each task by
+# value, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["SegmentationConfig"]
