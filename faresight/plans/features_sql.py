@@ -321,3 +321,7 @@ CLEAN_CTES = _clean_features_sql()
 CLEAN_FEATURES = "WITH " + CLEAN_CTES
 
 CLEAN_USER_FEATURES_SQL = CLEAN_FEATURES + " SELECT * FROM clean"
+
+USERS_BY_PERK_EXPORT_SQL = f"""WITH {_METRICS}
+SELECT user_id, perk, replace(replace(perk, ' ', '_'), '%', 'percent') AS perk_file
+FROM user_perks"""
