@@ -59,8 +59,8 @@ def _adjacent_pairs(blocks: DataFrame, g: int) -> DataFrame:
         offs, lambda o: F.zip_with(F.col("a_cell"), o, lambda c, d: c + d))))
     right = blocks.select(*[F.col(c).alias(f"b_{c}") for c in blocks.columns])
     pairs = left.join(right, F.col("_ncell") == F.col("b_cell")).drop("_ncell")
-    a_key = F.struct(F.col("a_cell"), F.col("a_sub"))
-    b_key = F.struct(F.col("b_cell"), F.col("b_sub"))
+    a_key = F.struct(F.col("a_cell").alias("cell"), F.col("a_sub").alias("sub"))
+    b_key = F.struct(F.col("b_cell").alias("cell"), F.col("b_sub").alias("sub"))
     pairs = pairs.filter(a_key <= b_key)
     pairs = pairs.withColumn("a_block", F.to_json(a_key)).withColumn("b_block", F.to_json(b_key))
     return spread_pairs(pairs, 1)
