@@ -4,8 +4,9 @@ The cohort is every customer with more than ``more_than`` distinct sessions that
 start strictly after the cutoff.  Plan shape, chosen for very large session
 tables:
 
-* repeated rows are removed with one shuffle on ``session_id``, a key that
-  spreads evenly even when one customer owns a third of all visits;
+* repeated rows are removed with one shuffle on the whole row (each session
+  has its own hash), which spreads evenly even when one customer owns a third
+  of all visits;
 * per-customer counts are partial aggregates, so a hot customer is combined on
   the map side before any shuffle;
 * only sessions that name a trip are joined to flights and hotels; browsing
@@ -38,8 +39,14 @@ def sessions_since(sessions: DataFrame, cutoff: str) -> DataFrame:
 
 
 def distinct_sessions(sessions: DataFrame) -> DataFrame:
-    """One row per ``session_id``.  Rows sharing a ``session_id`` are exact copies."""
-    return sessions.dropDuplicates(["session_id"])
+    """Exact repeated rows once.
+
+    Rows sharing a ``session_id`` are exact copies, so this is one row per
+    session.  A whole-row ``distinct`` is a hash aggregation with no buffers
+    (``dropDuplicates`` on the id would need ``first`` over strings, a
+    sort-based aggregate), and equal rows hash alike, so it spreads evenly.
+    """
+    return sessions.distinct()
 
 
 def recent_sessions(sessions: DataFrame, cutoff: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """From the four booking tables to one feature row per active customer.
 
-``build_features`` wires the operators into one lazy plan and exposes each
+``FeaturePlan`` wires the operators into one plan and exposes each
 intermediate relation, so every job below reads the same shared plan pieces.
 The job functions take ``(spark, source)``, where ``source`` is a folder of the
 Parquet tables (or a table -> path map), and return a DataFrame.
@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,20 +30,39 @@ from faresight.sources.tables import TravelTables, load_tables
 DEFAULT = SegmentationConfig()
 
 
+# Session columns the metrics read; the shared cohort relation carries only these.
+CORE_SESSION_COLUMNS = ("session_id", "user_id", "trip_id", "session_start", "session_end",
+                        "page_clicks", "flight_booked", "cancellation", "hotel_discount_amount")
+
+
 @dataclass
 class FeaturePlan:
-    """Lazy relations of the feature job, built once per set of tables."""
+    """Lazy relations of the feature job, built once per set of tables.
+
+    The recent sessions feed several branches (activity, cohort, trips).  A
+    lazy plan would scan and shuffle the session table once per branch, so the
+    narrow de-duplicated projection is persisted (memory, spilling to disk) and
+    every branch reads it; likewise the per-customer activity and the trip
+    sessions.  A lost executor only means its cached blocks are recomputed.
+    """
 
     tables: TravelTables
     config: SegmentationConfig = DEFAULT
 
     @cached_property
     def recent(self) -> DataFrame:
+        """Every column of the distinct recent sessions (for jobs that return them)."""
         return cohort.recent_sessions(self.tables.sessions, self.config.cutoff)
 
+    @cached_property
+    def recent_core(self) -> DataFrame:
+        since = cohort.sessions_since(self.tables.sessions, self.config.cutoff)
+        narrow = since.select(*CORE_SESSION_COLUMNS)
+        return cohort.distinct_sessions(narrow).persist(StorageLevel.MEMORY_AND_DISK)
+
     @cached_property
     def activity(self) -> DataFrame:
-        return cohort.session_activity(self.recent)
+        return cohort.session_activity(self.recent_core).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def active(self) -> DataFrame:
@@ -51,11 +71,17 @@ class FeaturePlan:
 
     @cached_property
     def cohort(self) -> DataFrame:
+        """Every column of the cohort sessions."""
         return cohort.cohort_sessions(self.recent, self.active)
 
+    @cached_property
+    def cohort_core(self) -> DataFrame:
+        return self.recent_core.join(self.active.select("user_id"), "user_id", "left_semi")
+
     @cached_property
     def trips(self) -> DataFrame:
-        return metrics.trip_sessions(self.cohort, self.tables.flights, self.tables.hotels)
+        return metrics.trip_sessions(self.cohort_core, self.tables.flights,
+                                     self.tables.hotels).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def cancelled(self) -> DataFrame:
@@ -149,28 +175,28 @@ def enriched_sessions(spark: SparkSession, source, config: SegmentationConfig =
 
 def cancelled_trips(spark: SparkSession, source, config: SegmentationConfig = DEFAULT) -> DataFrame:
     """Distinct trips cancelled by some cohort session."""
-    return cohort.cancelled_trips(plan_for(spark, source, config).cohort)
+    return cohort.cancelled_trips(plan_for(spark, source, config).cohort_core)
 
 
 def valid_trip_sessions(spark: SparkSession, source,
                         config: SegmentationConfig = DEFAULT) -> DataFrame:
     """Cohort sessions naming a trip that was not cancelled."""
     p = plan_for(spark, source, config)
-    return cohort.valid_trip_sessions(p.cohort).select("session_id", "user_id", "trip_id")
+    return cohort.valid_trip_sessions(p.cohort_core).select("session_id", "user_id", "trip_id")
 
 
 def valid_trip_sessions_null_aware(spark: SparkSession, source,
                                    config: SegmentationConfig = DEFAULT) -> DataFrame:
     """Valid-trip sessions under strict ``NOT IN``: a trip-less cancellation voids all."""
     p = plan_for(spark, source, config)
-    return cohort.valid_trip_sessions(p.cohort, null_aware=True) \
+    return cohort.valid_trip_sessions(p.cohort_core, null_aware=True) \
                  .select("session_id", "user_id", "trip_id")
 
 
 def hotel_stays(spark: SparkSession, source, config: SegmentationConfig = DEFAULT) -> DataFrame:
     """Cohort hotel stays with both timestamps, and their floored nights."""
     p = plan_for(spark, source, config)
-    return cohort.hotel_stays(p.cohort, p.tables.hotels)
+    return cohort.hotel_stays(p.cohort_core, p.tables.hotels)
 
 
 def session_metrics(spark: SparkSession, source, config: SegmentationConfig = DEFAULT) -> DataFrame:
@@ -276,8 +302,7 @@ def user_ages(spark: SparkSession, source, config: SegmentationConfig = DEFAULT)
 def trip_lead_days(spark: SparkSession, source, config: SegmentationConfig = DEFAULT) -> DataFrame:
     """Whole days, truncated, from each valid booking session's end to departure."""
     p = plan_for(spark, source, config)
-    valid = cohort.valid_trip_sessions(p.cohort).select("session_id", "user_id", "trip_id",
-                                                        "session_end")
+    valid = p.valid.select("session_id", "user_id", "trip_id", "session_end")
     flights = p.tables.flights.select("trip_id", "departure_time")
     return (valid.join(flights, "trip_id", "inner")
             .select("session_id", "user_id", "trip_id",
@@ -287,7 +312,7 @@ def trip_lead_days(spark: SparkSession, source, config: SegmentationConfig = DEF
 def trip_distances(spark: SparkSession, source, config: SegmentationConfig = DEFAULT) -> DataFrame:
     """Great-circle km from the home airport to each valid trip's destination."""
     p = plan_for(spark, source, config)
-    valid = cohort.valid_trip_sessions(p.cohort).select("session_id", "user_id", "trip_id")
+    valid = p.valid.select("session_id", "user_id", "trip_id")
     flights = p.tables.flights.select("trip_id", "destination_airport_lat",
                                       "destination_airport_lon")
     homes = p.tables.users.select("user_id", "home_airport_lat", "home_airport_lon")

@@ -106,6 +106,17 @@ def _table_path(source: str | Mapping[str, str], name: str) -> str:
     return os.path.join(source, f"{name}.parquet")
 
 
+# Tables whose schema was already checked in this process, with the file time seen.
+_CHECKED: dict[tuple[str, str, str], float] = {}
+
+
+def _stamp(path: str) -> float:
+    try:
+        return os.stat(path).st_mtime
+    except OSError:
+        return -1.0
+
+
 def read_table(spark: SparkSession, source: str | Mapping[str, str], name: str,
                fmt: str = "parquet") -> DataFrame:
     """Reads one table with its declared schema.
@@ -118,8 +129,11 @@ def read_table(spark: SparkSession, source: str | Mapping[str, str], name: str,
         raise SourceTableError(f"unknown table {name!r}")
     path = _table_path(source, name)
     schema = TABLE_SCHEMAS[name]
+    stamp = _stamp(path)
     try:
         df = spark.read.format(fmt).schema(schema).load(path)
+        if stamp >= 0 and _CHECKED.get((path, name, fmt)) == stamp:
+            return df
         found = {f.name: f.dataType for f in spark.read.format(fmt).load(path).schema.fields}
     except AnalysisException as exc:
         raise SourceTableError(f"cannot read table {name!r} at {path}: {exc}") from exc
@@ -131,6 +145,7 @@ def read_table(spark: SparkSession, source: str | Mapping[str, str], name: str,
         raise SourceTableError(
             f"table {name!r} at {path} does not match its schema: "
             f"missing {missing}, mistyped {wrong}")
+    _CHECKED[(path, name, fmt)] = stamp
     return df
 
 
