@@ -113,3 +113,30 @@ def require_complete(df: DataFrame, columns: Sequence[str]) -> None:
     bad = [c for c in columns if row[c]]
     if bad:
         raise ValueError(f"model features contain missing values: {', '.join(bad)}")
+
+
+def require_present(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Keeps rows where every listed column is non-NULL."""
+    cond = None
+    for c in columns:
+        test = F.col(c).isNotNull()
+        cond = test if cond is None else cond & test
+    return df if cond is None else df.filter(cond)
+
+
+def shape_columns(df: DataFrame, keep: Sequence[str] | None = None,
+                  rename: Mapping[str, str] | None = None,
+                  drop: Sequence[str] = ()) -> DataFrame:
+    """Projects ``keep`` (all columns when None), renames, and drops listed columns if present."""
+    out = df.select(*keep) if keep is not None else df
+    if rename:
+        out = out.withColumnsRenamed(dict(rename))
+    present = [c for c in drop if c in out.columns]
+    return out.drop(*present) if present else out
+
+
+def fill_defaults(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
+    """Replaces NULL with a default per column, keeping each column's type."""
+    types = dict(df.dtypes)
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v).cast(types[c]))
+                           for c, v in defaults.items()})

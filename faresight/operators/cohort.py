@@ -191,3 +191,14 @@ def hotel_stays(cohort: DataFrame, hotels: DataFrame) -> DataFrame:
             .join(stays, "trip_id", "inner")
             .select("session_id", "user_id", "trip_id", "check_in_time", "check_out_time",
                     stay_nights("check_in_time", "check_out_time").alias("stay_nights")))
+
+
+def repair_nights(hotels: DataFrame) -> DataFrame:
+    """The hotels table with negative night counts replaced by 1."""
+    return hotels.withColumn("nights", repaired_nights(F.col("nights")))
+
+
+def valid_trips(enriched: DataFrame, cancelled: DataFrame | None = None,
+                null_aware: bool = False) -> DataFrame:
+    """Sessions with a trip that no cohort session cancelled (see ``valid_trip_sessions``)."""
+    return valid_trip_sessions(enriched, cancelled, null_aware)

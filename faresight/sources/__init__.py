@@ -10,7 +10,9 @@ from faresight.sources.tables import (
 )
 from faresight.sources.sinks import (
     read_csv_folder,
+    write_by_cluster,
     write_by_key,
+    write_by_perk,
     write_csv,
 )
 
@@ -22,6 +24,8 @@ __all__ = [
     "read_table",
     "run_sql",
     "read_csv_folder",
+    "write_by_cluster",
     "write_by_key",
+    "write_by_perk",
     "write_csv",
 ]
