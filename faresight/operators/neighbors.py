@@ -1,15 +1,23 @@
 """Exact k nearest neighbours (the point itself included) and the sorted k-distance curve.
 
-Every block pair meets once; the NumPy kernel keeps, for each point, only its
-``k`` best candidates from the other block (ties broken by the smaller key), so
-each point receives at most ``k`` rows per block.  A window over the point's own
-candidates then picks the final ``k``.  The curve numbers points by a global
-order through range partitioning and partition offsets, not an unpartitioned
-window.
+Small inputs compare every block pair.  Larger inputs are pruned with a
+grid of side ``s`` on the leading score axes: a query first meets only the
+cells within ``R = 1`` step of its own.  Any point outside that ring differs by
+more than ``R s`` on some gridded axis, hence lies further than ``R s``; so a
+query whose k-th candidate distance is at most ``R s`` is final.  The others
+try again with ``R`` doubled, and the few left when the ring grows too wide
+are compared with every block.  The result is exact in every case.
+
+The NumPy kernel keeps, per query and block pair, only its ``k`` best
+candidates (ties broken by the smaller key), and a window over each query's
+candidates picks the final ``k``.  The curve numbers points by a global order
+through range partitioning and partition offsets, not an unpartitioned window.
 """
 
 from __future__ import annotations
 
+import itertools
+import math
 from typing import Iterator, Sequence
 
 import numpy as np
@@ -18,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from faresight.operators.distributed import with_positions
+from faresight.operators.distributed import cut_lineage, with_positions
 from faresight.operators.pairwise import (
     DEFAULT_BLOCK_ROWS,
     all_pairs,
@@ -27,6 +35,7 @@ from faresight.operators.pairwise import (
     hashed_block,
     pack_blocks,
     pairwise_distances,
+    spread_pairs,
 )
 
 _CANDIDATES = T.StructType([
@@ -75,20 +84,124 @@ def _kernel(width: int, k: int):
     return run
 
 
-def nearest_neighbors(points: DataFrame, columns: Sequence[str], k: int = 5,
-                      key: str = "user_id", block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """``(user_id, rank, neighbor_id, distance)``: ranks 1..k over all points, self included."""
-    n = points.count()
-    n_blocks = block_count(n, block_rows)
-    blocks = pack_blocks(points, key, columns, hashed_block(key, n_blocks))
-    pairs = all_pairs(blocks, n_blocks)
-    cands = pairs.mapInPandas(_kernel(len(columns), k), _CANDIDATES)
+def _one_way_kernel(width: int, k: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            out = []
+            for row in pdf.itertuples(index=False):
+                a, b = as_matrix(row.a_vecs, width), as_matrix(row.b_vecs, width)
+                dist = pairwise_distances(a, b)
+                out.append(best_k(np.asarray(row.a_ids, dtype=np.int64),
+                                  np.asarray(row.b_ids, dtype=np.int64), dist, k))
+            if out:
+                yield pd.concat(out, ignore_index=True)
+    return run
+
+
+def _top_k(cands: DataFrame, k: int) -> DataFrame:
     w = Window.partitionBy("user_id").orderBy("distance", "neighbor_id")
     return (cands.withColumn("rank", F.row_number().over(w))
             .filter(F.col("rank") <= k)
             .select("user_id", F.col("rank").cast("int").alias("rank"), "neighbor_id", "distance"))
 
 
+def _all_pairs_neighbors(points: DataFrame, columns: Sequence[str], k: int, key: str,
+                         n: int, block_rows: int) -> DataFrame:
+    n_blocks = block_count(n, block_rows)
+    blocks = pack_blocks(points, key, columns, hashed_block(key, n_blocks))
+    cands = all_pairs(blocks, n_blocks).mapInPandas(_kernel(len(columns), k), _CANDIDATES)
+    return _top_k(cands, k)
+
+
+def _cells(df: DataFrame, columns: Sequence[str], side: float) -> DataFrame:
+    return df.withColumn("_cell", F.array(*[F.floor(F.col(c) / F.lit(side)).cast("long")
+                                            for c in columns]))
+
+
+def _cell_blocks(df: DataFrame, key: str, columns: Sequence[str], block_rows: int) -> DataFrame:
+    sizes = df.groupBy("_cell").agg(F.count(F.lit(1)).alias("_size"))
+    salted = df.join(sizes, "_cell").withColumn(
+        "_sub", F.pmod(F.xxhash64(F.col(key), F.lit(31)),
+                       F.ceil(F.col("_size") / F.lit(block_rows))).cast("int"))
+    blocks = pack_blocks(salted, key, columns, F.struct("_cell", "_sub"))
+    return blocks.select(F.col("block._cell").alias("cell"),
+                         F.to_json(F.col("block")).alias("block"), "ids", "vecs")
+
+
+def _ring_pairs(queries: DataFrame, targets: DataFrame, g: int, radius: int) -> DataFrame:
+    offsets = list(itertools.product(range(-radius, radius + 1), repeat=g))
+    offs = F.array(*[F.array(*[F.lit(x).cast("long") for x in o]) for o in offsets])
+    left = queries.select(*[F.col(c).alias(f"a_{c}") for c in queries.columns])
+    left = left.withColumn("_ncell", F.explode(F.transform(
+        offs, lambda o: F.zip_with(F.col("a_cell"), o, lambda c, d: c + d))))
+    right = targets.select(*[F.col(c).alias(f"b_{c}") for c in targets.columns])
+    pairs = left.join(right, F.col("_ncell") == F.col("b_cell")).drop("_ncell")
+    return spread_pairs(pairs, 1)
+
+
+def _grid_side(points: DataFrame, grid_cols: Sequence[str], n: int, per_cell: int) -> float:
+    row = points.agg(*[F.min(c).alias(f"lo{i}") for i, c in enumerate(grid_cols)],
+                     *[F.max(c).alias(f"hi{i}") for i, c in enumerate(grid_cols)]).first()
+    extents = [max(row[f"hi{i}"] - row[f"lo{i}"], 1e-9) for i in range(len(grid_cols))]
+    volume = math.prod(extents)
+    return (volume * per_cell / max(n, 1)) ** (1.0 / len(grid_cols))
+
+
+def nearest_neighbors(points: DataFrame, columns: Sequence[str], k: int = 5,
+                      key: str = "user_id", block_rows: int = DEFAULT_BLOCK_ROWS,
+                      grid_dims: int = 2, max_ring_cells: int = 1024,
+                      all_pairs_up_to: int = 8 * DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """``(user_id, rank, neighbor_id, distance)``: ranks 1..k over all points, self included.
+
+    Up to ``all_pairs_up_to`` points every block pair is compared (a few dozen
+    bounded tasks); beyond that the grid prunes the pairs.
+    """
+    base = cut_lineage(points.select(key, *columns))
+    n = base.count()
+    if n <= max(block_rows, all_pairs_up_to) or n <= k:
+        return _all_pairs_neighbors(base, columns, k, key, n, block_rows)
+    g = min(grid_dims, len(columns))
+    grid_cols = list(columns[:g])
+    side = _grid_side(base, grid_cols, n, max(1, block_rows // 8))
+    celled = cut_lineage(_cells(base, grid_cols, side))
+    targets = cut_lineage(_cell_blocks(celled, key, columns, block_rows))
+    pending = celled
+    found = []
+    radius = 1
+    width = len(columns)
+    while (2 * radius + 1) ** g <= max_ring_cells:
+        queries = _cell_blocks(pending, key, columns, block_rows)
+        cands = _ring_pairs(queries, targets, g, radius).mapInPandas(
+            _one_way_kernel(width, k), _CANDIDATES)
+        top = cut_lineage(_top_k(cands, k))
+        kth = top.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"),
+                                         F.max("distance").alias("_kth"))
+        done = kth.filter((F.col("_n") == F.lit(k)) & (F.col("_kth") <= F.lit(radius * side)))
+        found.append(top.join(done.select("user_id"), "user_id", "left_semi"))
+        pending = cut_lineage(pending.join(done.select(F.col("user_id").alias(key)), key,
+                                           "left_anti"))
+        if pending.limit(1).count() == 0:
+            break
+        radius *= 2
+    else:
+        rest = pending.select(key, *columns)
+        n_blocks = block_count(n, block_rows)
+        qb = pack_blocks(rest, key, columns, hashed_block(key, block_count(rest.count(),
+                                                                           block_rows)))
+        tb = pack_blocks(base, key, columns, hashed_block(key, n_blocks))
+        left = qb.select(*[F.col(c).alias(f"a_{c}") for c in qb.columns]) \
+                 .withColumn("_partner", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+        right = tb.select(*[F.col(c).alias(f"b_{c}") for c in tb.columns])
+        pairs = spread_pairs(left.join(right, F.col("_partner") == F.col("b_block"))
+                             .drop("_partner"), 1)
+        cands = pairs.mapInPandas(_one_way_kernel(width, k), _CANDIDATES)
+        found.append(_top_k(cands, k))
+    out = found[0]
+    for part in found[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def k_distance_curve(neighbors: DataFrame, k: int = 5) -> DataFrame:
     """Each point's distance at rank ``k``, ordered ascending (ties by key), with its position."""
     kth = neighbors.filter(F.col("rank") == k).select("user_id",

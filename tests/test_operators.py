@@ -242,6 +242,24 @@ def test_nearest_neighbors_many_blocks_match_brute_force(spark):
     assert {(r["user_id"], r["rank"], r["neighbor_id"]) for r in got} == want
 
 
+def test_grid_pruned_neighbors_match_brute_force(spark):
+    rng = np.random.default_rng(4)
+    x = np.concatenate([rng.normal(0, 0.2, size=(300, 4)), rng.normal(0, 3.0, size=(300, 4)),
+                        [[40.0, 40.0, 0.0, 0.0], [-35.0, 10.0, 5.0, 1.0]]])
+    x[10] = x[11]  # a repeated point: distance ties broken by the smaller key
+    rows = [(i, *map(float, x[i])) for i in range(len(x))]
+    df = spark.createDataFrame(rows, "user_id long, a double, b double, c double, d double")
+    got = neighbors.nearest_neighbors(df, ["a", "b", "c", "d"], k=5, block_rows=40,
+                                      max_ring_cells=81, all_pairs_up_to=0).collect()
+    d = np.sqrt(((x[:, None, :] - x[None, :, :]) ** 2).sum(-1))
+    want = {}
+    for i in range(len(x)):
+        order = sorted(range(len(x)), key=lambda j: (d[i, j], j))[:5]
+        for r, j in enumerate(order):
+            want[(i, r + 1)] = j
+    assert {(r["user_id"], r["rank"]): r["neighbor_id"] for r in got} == want
+
+
 def _brute_dbscan(x: np.ndarray, ids: np.ndarray, eps: float, min_samples: int):
     d = np.sqrt(((x[:, None, :] - x[None, :, :]) ** 2).sum(-1))
     near = d <= eps
