@@ -54,15 +54,25 @@ class FeaturePlan:
         """Every column of the distinct recent sessions (for jobs that return them)."""
         return cohort.recent_sessions(self.tables.sessions, self.config.cutoff)
 
+    def _keep(self, df: DataFrame) -> DataFrame:
+        kept = self.__dict__.setdefault("_persisted", [])
+        kept.append(df)
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def release(self) -> None:
+        """Drops the cached relations this plan persisted (for long-lived sessions)."""
+        for df in self.__dict__.pop("_persisted", []):
+            df.unpersist()
+
     @cached_property
     def recent_core(self) -> DataFrame:
         since = cohort.sessions_since(self.tables.sessions, self.config.cutoff)
         narrow = since.select(*CORE_SESSION_COLUMNS)
-        return cohort.distinct_sessions(narrow).persist(StorageLevel.MEMORY_AND_DISK)
+        return self._keep(cohort.distinct_sessions(narrow))
 
     @cached_property
     def activity(self) -> DataFrame:
-        return cohort.session_activity(self.recent_core).persist(StorageLevel.MEMORY_AND_DISK)
+        return self._keep(cohort.session_activity(self.recent_core))
 
     @cached_property
     def active(self) -> DataFrame:
@@ -80,8 +90,8 @@ class FeaturePlan:
 
     @cached_property
     def trips(self) -> DataFrame:
-        return metrics.trip_sessions(self.cohort_core, self.tables.flights,
-                                     self.tables.hotels).persist(StorageLevel.MEMORY_AND_DISK)
+        return self._keep(metrics.trip_sessions(self.cohort_core, self.tables.flights,
+                                                self.tables.hotels))
 
     @cached_property
     def cancelled(self) -> DataFrame:
@@ -288,9 +298,12 @@ def cohort_funnel(spark: SparkSession, source, config: SegmentationConfig = DEFA
 def session_durations(spark: SparkSession, source,
                       config: SegmentationConfig = DEFAULT) -> DataFrame:
     """Length in fractional seconds of every distinct session."""
-    s = cohort.distinct_sessions(load_tables(spark, source).sessions)
-    return s.select("session_id", "user_id",
-                    duration_seconds("session_start", "session_end").alias("duration_seconds"))
+    s = load_tables(spark, source).sessions.select("session_id", "user_id", "session_start",
+                                                   "session_end")
+    # Copies share every column, so the four needed columns de-duplicate alike.
+    return cohort.distinct_sessions(s).select(
+        "session_id", "user_id",
+        duration_seconds("session_start", "session_end").alias("duration_seconds"))
 
 
 def user_ages(spark: SparkSession, source, config: SegmentationConfig = DEFAULT) -> DataFrame:

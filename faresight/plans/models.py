@@ -300,3 +300,32 @@ def cluster_summary(m: ModelPlan) -> DataFrame:
 def segment_users(spark: SparkSession, source, config: SegmentationConfig = DEFAULT) -> DataFrame:
     """The whole segmentation job: 23 columns per active customer."""
     return model_plan(spark, source, config, with_personas=True).segmented
+
+
+def cluster_summary_report(spark: SparkSession, source,
+                           config: SegmentationConfig = DEFAULT) -> DataFrame:
+    """Rounded profile per k-means cluster name, without writing it anywhere."""
+    return cluster_summary(model_plan(spark, source, config, with_personas=True))
+
+
+def kmeans_centres(spark: SparkSession, source, config: SegmentationConfig = DEFAULT) -> DataFrame:
+    """Each k-means cluster's centre in PCA space, its size and its within-cluster squares.
+
+    Columns: ``group_k_means, users, within_ss, pca_0 ... pca_11``.  The centre
+    is the mean of the members; ``within_ss`` sums their squared distances to it.
+    """
+    m = model_plan(spark, source, config)
+    names = m.score_names
+    joined = m.scores.join(m.kmeans, "user_id")
+    centres = joined.groupBy("group_k_means").agg(
+        F.count(F.lit(1)).alias("users"), *[F.avg(c).alias(c) for c in names])
+    sq = None
+    for c in names:
+        term = F.pow(F.col(c) - F.col(f"_c_{c}"), 2)
+        sq = term if sq is None else sq + term
+    spread = (joined.join(F.broadcast(centres.select(
+                  "group_k_means", *[F.col(c).alias(f"_c_{c}") for c in names])),
+                  "group_k_means")
+              .groupBy("group_k_means").agg(F.sum(sq).alias("within_ss")))
+    return centres.join(spread, "group_k_means").select("group_k_means", "users", "within_ss",
+                                                        *names)

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -210,11 +211,13 @@ def start_user_perks(spark: SparkSession, input_folder: str, static_source, outp
 
     def process(batch: DataFrame, batch_id: int) -> None:
         written = store.append(batch, batch_id)
-        stored = store.read(batch.sparkSession)
+        stored = store.read(batch.sparkSession).persist(StorageLevel.MEMORY_AND_DISK)
         affected, needed = affected_sessions(stored, written.select("user_id"))
         plan = FeaturePlan(TravelTables(users, needed, flights, hotels), config)
         rows = plan.user_perks.join(affected, "user_id", "left_semi")
         table.upsert(rows, batch_id)
+        plan.release()
+        stored.unpersist()
 
     writer = (recent.writeStream.outputMode("append")
               .option("checkpointLocation", checkpoint)

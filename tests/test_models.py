@@ -136,3 +136,23 @@ def test_k_distance_curve_is_sorted_fifth_distance(spark, sf01, plan):
 def test_value_scores_lie_in_range(spark, sf01):
     rows = profiles.value_scores(spark, sf01).collect()
     assert all(0.0 <= r["value_score"] <= 100.0 for r in rows)
+
+
+def test_kmeans_centres_are_member_means(spark, sf01, plan, scores):
+    ids, s = scores
+    labels = dict(tuple(r) for r in plan.kmeans.collect())
+    lab = np.array([labels[i] for i in ids])
+    got = {r["group_k_means"]: r for r in models.kmeans_centres(spark, sf01).collect()}
+    assert sorted(got) == sorted(set(lab))
+    for c, row in got.items():
+        members = s[lab == c]
+        assert row["users"] == len(members)
+        centre = members.mean(axis=0)
+        assert [row[f"pca_{j}"] for j in range(12)] == pytest.approx(list(centre), abs=1e-9)
+        assert row["within_ss"] == pytest.approx(((members - centre) ** 2).sum(), rel=1e-9)
+
+
+def test_cluster_summary_rows(spark, sf01):
+    rows = models.cluster_summary_report(spark, sf01).collect()
+    assert 1 <= len(rows) <= 9
+    assert all(r["cluster_name"] is not None for r in rows)
