@@ -156,3 +156,32 @@ def test_cluster_summary_rows(spark, sf01):
     rows = models.cluster_summary_report(spark, sf01).collect()
     assert 1 <= len(rows) <= 9
     assert all(r["cluster_name"] is not None for r in rows)
+
+
+def test_silhouette_sweep_is_repeatable(spark, sf001):
+    sweep = {r["k"]: r for r in models.silhouette_sweep(spark, sf001).collect()}
+    assert sorted(sweep) == list(range(2, 20))
+    assert all(-1.0 <= r["silhouette"] <= 1.0 for r in sweep.values())
+    single = models.kmeans_silhouette(spark, sf001).first()
+    assert single["silhouette"] == pytest.approx(sweep[9]["silhouette"], abs=1e-12)
+
+
+def test_cluster_reports_add_up(spark, sf01, plan):
+    active = plan.features.count()
+    cross = models.cluster_crosstabs(spark, sf01).collect()
+    for dim in ("perk", "gender"):
+        assert sum(r["users"] for r in cross if r["dimension"] == dim) == active
+    demo = models.cluster_demographics(spark, sf01).collect()
+    for kind in ("gender, has_children", "gender, has_children, home_country"):
+        assert sum(r["users"] for r in demo if r["breakdown"] == kind) == active
+
+
+def test_cluster_group_means_match_numpy(spark, sf01, plan):
+    labels = dict(tuple(r) for r in plan.kmeans.collect())
+    feats = {r["user_id"]: r for r in plan.features.collect()}
+    got = {r["group_k_means"]: r for r in models.cluster_group_means(spark, sf01).collect()}
+    for c, row in got.items():
+        members = [feats[u] for u, lab in labels.items() if lab == c]
+        assert row["users"] == len(members)
+        for col in MODEL_FEATURES:
+            assert row[col] == pytest.approx(np.mean([float(m[col]) for m in members]), rel=1e-9)

@@ -198,6 +198,14 @@ def test_silhouette_small_example(spark):
     assert silhouette.silhouette(one, ["x"], ["lab"]).first()["silhouette"] is None
 
 
+def test_silhouette_with_a_singleton_cluster(spark):
+    df = spark.createDataFrame([(1, 1.0, 0), (2, 2.0, 0), (3, 9.0, 1)],
+                               "user_id long, x double, lab int")
+    x = np.array([[1.0], [2.0], [9.0]])
+    got = silhouette.silhouette(df, ["x"], ["lab"]).first()["silhouette"]
+    assert got == pytest.approx(_brute_silhouette(x, np.array([0, 0, 1])), abs=1e-12)
+
+
 def test_silhouette_many_blocks_matches_brute_force(spark):
     rng = np.random.default_rng(11)
     x = rng.normal(size=(150, 3))
