@@ -15,7 +15,8 @@ from faresight.operators.distributed import exact_quantiles
 log = logging.getLogger(__name__)
 
 
-def _missing(field: T.StructField):
+def missing(field: T.StructField):
+    """NULL, or NaN for floating columns."""
     c = F.col(f"`{field.name}`")
     if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
         return c.isNull() | F.isnan(c)
@@ -31,7 +32,7 @@ def null_profile(df: DataFrame, threshold: float = 5.0) -> DataFrame:
     """
     fields = df.schema.fields
     counts = df.agg(F.count(F.lit(1)).alias("_rows"),
-                    *[F.count_if(_missing(f)).alias(f"_m{i}") for i, f in enumerate(fields)])
+                    *[F.count_if(missing(f)).alias(f"_m{i}") for i, f in enumerate(fields)])
     stacked = counts.select(F.explode(F.array(*[
         F.struct(F.lit(i).alias("ordinal"), F.lit(f.name).alias("column_name"),
                  F.col(f"_m{i}").alias("missing"))
@@ -109,7 +110,7 @@ def numeric_features(df: DataFrame, exclude: Sequence[str] = ("user_id",)) -> li
 def require_complete(df: DataFrame, columns: Sequence[str]) -> None:
     """Raises ``ValueError`` naming every listed column that holds a NULL or NaN."""
     types = {f.name: f for f in df.schema.fields}
-    row = df.agg(*[F.count_if(_missing(types[c])).alias(c) for c in columns]).first()
+    row = df.agg(*[F.count_if(missing(types[c])).alias(c) for c in columns]).first()
     bad = [c for c in columns if row[c]]
     if bad:
         raise ValueError(f"model features contain missing values: {', '.join(bad)}")

@@ -12,7 +12,7 @@ from typing import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faresight.operators.cleaning import require_complete
+from faresight.operators.cleaning import missing
 
 
 def standardize(df: DataFrame, columns: Sequence[str], key: str = "user_id") -> DataFrame:
@@ -21,10 +21,15 @@ def standardize(df: DataFrame, columns: Sequence[str], key: str = "user_id") ->
     A NULL or NaN feature value raises ``ValueError`` naming the column.
     Output: the key followed by the standardised columns, as doubles.
     """
-    require_complete(df, columns)
+    fields = {f.name: f for f in df.schema.fields}
     stats = df.agg(*[F.avg(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(columns)],
                    *[F.stddev_pop(F.col(c).cast("double")).alias(f"s{i}")
+                     for i, c in enumerate(columns)],
+                   *[F.count_if(missing(fields[c])).alias(f"n{i}")
                      for i, c in enumerate(columns)]).first()
+    bad = [c for i, c in enumerate(columns) if stats[f"n{i}"]]
+    if bad:
+        raise ValueError(f"model features contain missing values: {', '.join(bad)}")
     out = [F.col(key)]
     for i, c in enumerate(columns):
         mean, sd = stats[f"m{i}"], stats[f"s{i}"]
