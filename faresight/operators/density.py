@@ -195,6 +195,9 @@ def dbscan(points: DataFrame, columns: Sequence[str], eps: float, min_samples: i
     flagged = base.join(counts.withColumnRenamed("id", key), key, "left") \
                   .withColumn("core", F.coalesce(F.col("n"), F.lit(0)) >= F.lit(min_samples))
     flagged = cut_lineage(flagged.select(key, "core", *columns))
+    if flagged.filter("core").limit(1).count() == 0:
+        # No core point: every point is noise, and there is nothing to link.
+        return flagged.select(key, F.lit(-1).alias("group_dbscan"), F.col("core").alias("is_core"))
     blocks2 = _cell_blocks(flagged, columns, eps, g, key, block_rows, extras=["core"])
     links = cut_lineage(_adjacent_pairs(blocks2, g).mapInPandas(_link_kernel(width, eps),
                                                                 _LINKS))
