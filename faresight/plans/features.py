@@ -8,6 +8,7 @@ Parquet tables (or a table -> path map), and return a DataFrame.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -25,7 +26,7 @@ from faresight.functions.scalars import (
     spend_per_session,
 )
 from faresight.operators import cleaning, cohort, metrics, rules
-from faresight.sources.tables import TravelTables, load_tables
+from faresight.sources.tables import TravelTables, load_tables, run_sql
 
 DEFAULT = SegmentationConfig()
 
@@ -334,3 +335,31 @@ def trip_distances(spark: SparkSession, source, config: SegmentationConfig = DEF
                          haversine_km("home_airport_lat", "home_airport_lon",
                                       "destination_airport_lat", "destination_airport_lon")
                          .alias("distance_km"))
+
+
+USER_PERKS_SPARK_SQL = os.path.join(os.path.dirname(__file__), "user_perks.sql")
+
+
+def user_perks_from_sql(spark: SparkSession, source,
+                        config: SegmentationConfig = DEFAULT) -> DataFrame:
+    """The flagship job written as one Spark SQL query, run through ``run_sql``.
+
+    The tables are registered as temporary views under their own names and the
+    parameters are bound, not pasted into the text.  Catalyst plans it like the
+    DataFrame version (same pushed filters and partial aggregations).
+    """
+    tables = load_tables(spark, source)
+    df = run_sql(spark, USER_PERKS_SPARK_SQL, tables,
+                 {"cutoff": config.cutoff, "as_of": config.as_of, "more_than": config.more_than})
+    return df.select(*[F.col(c).cast(t).alias(c) for c, t in USER_PERKS_TYPES])
+
+
+USER_PERKS_TYPES = (
+    ("user_id", "bigint"), ("num_clicks", "bigint"), ("num_sessions", "bigint"),
+    ("avg_session_duration", "double"), ("avg_bags", "double"), ("age", "double"),
+    ("birthdate", "date"), ("gender", "string"), ("married", "boolean"),
+    ("has_children", "boolean"), ("home_country", "string"), ("home_city", "string"),
+    ("home_airport", "string"), ("num_trips", "bigint"), ("num_flights", "bigint"),
+    ("money_spent_hotel", "double"), ("time_after_booking", "double"),
+    ("avg_km_flown", "double"), ("perk", "string"),
+)

@@ -65,3 +65,13 @@ def test_missing_table_fails_loudly(spark, tmp_path):
     with pytest.raises(SourceTableError, match="users"):
         features.user_perks(spark, {"users": str(tmp_path / "nope.parquet"),
                                     "sessions": str(tmp_path / "none.parquet")})
+
+
+def test_spark_sql_version_of_user_perks_agrees(spark, sf01):
+    from tests.helpers import assert_rows_equal
+
+    via_sql = features.user_perks_from_sql(spark, sf01)
+    via_frames = features.user_perks(spark, sf01)
+    assert via_sql.columns == via_frames.columns
+    assert_rows_equal([tuple(r) for r in via_sql.collect()],
+                      [tuple(r) for r in via_frames.collect()], 1)
