@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the feature jobs, used as independent checks.
+"""Independent SQL (DuckDB dialect) for the feature jobs, used as independent checks.
 
 Each constant computes the same relation as the job of the same name in
 ``faresight.plans.features``, with the default parameters written in, over

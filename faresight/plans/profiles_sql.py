@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the profile, score and segment jobs."""
+"""Independent SQL (DuckDB dialect) for the profile, score and segment jobs."""
 
 from faresight.plans.features_sql import CLEAN_CTES, CLEAN_FEATURES, PERKS_WITH_NIGHTS
 

@@ -1,4 +1,4 @@
-"""Comparison helpers: Spark results against DuckDB reference SQL or plain Python."""
+"""Comparison helpers: Spark results against DuckDB SQL or plain Python."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Feature jobs against their reference SQL on the small and medium tables."""
+"""Feature jobs against independent DuckDB SQL on the small and medium tables."""
 
 from __future__ import annotations
 
@@ -35,7 +35,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,key", CASES)
-def test_job_matches_reference_sql(spark, sf01, name, key):
+def test_job_matches_duckdb_sql(spark, sf01, name, key):
     df = getattr(features, name)(spark, sf01)
     sql = getattr(features_sql, name.upper() + "_SQL")
     assert_matches_sql(df, sf01, sql, key)

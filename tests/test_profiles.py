@@ -1,4 +1,4 @@
-"""Profile, score and segment jobs against their reference SQL."""
+"""Profile, score and segment jobs against independent DuckDB SQL."""
 
 from __future__ import annotations
 
@@ -25,7 +25,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,key", CASES)
-def test_job_matches_reference_sql(spark, sf01, name, key):
+def test_job_matches_duckdb_sql(spark, sf01, name, key):
     df = getattr(profiles, name)(spark, sf01)
     sql = getattr(profiles_sql, name.upper() + "_SQL")
     assert_matches_sql(df, sf01, sql, key)
