@@ -223,6 +223,10 @@ def test_silhouette_many_blocks_matches_brute_force(spark):
     assert full["silhouette"] == pytest.approx(got["l1"], abs=1e-12)
     part = silhouette.sampled_silhouette(df, ["a", "b", "c"], "l1", m=100).first()
     assert part["sampled"] == 100
+    chosen = {r["user_id"] for r in silhouette.uniform_sample(df, 100, accuracy=50).collect()}
+    hashes = sorted((r["h"], r["user_id"]) for r in df.select(
+        "user_id", F.xxhash64("user_id", F.lit(7)).alias("h")).collect())
+    assert chosen == {u for _, u in hashes[:100]}
 
 
 def test_k_distance_small_example(spark):
