@@ -9,8 +9,8 @@ by an equi-join on adjacent cell keys.
 Pass 1 counts each point's neighbours (itself included) to find the cores.
 Pass 2 links cores inside each block pair by local connected components and
 emits one ``(core, local representative)`` edge per core, plus each border
-point's adjacent cores.  Global components come from iterative min-label
-propagation with pointer jumping, checkpointed each round.  Clusters are
+point's adjacent cores.  Global components come from alternating
+large-star and small-star rounds, checkpointed each round.  Clusters are
 numbered by their smallest core key; a border point takes the smallest label
 among its adjacent cores; everything else is noise (-1).
 """
@@ -154,32 +154,50 @@ def _link_kernel(width: int, eps: float):
     return run
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Links every neighbour larger than a node to the smallest id around that node."""
+    both = _both_ways(edges)
+    mins = both.groupBy("src").agg(F.min("dst").alias("m"))
+    mins = mins.withColumn("m", F.least("src", "m"))
+    return (both.join(mins, "src").filter(F.col("dst") > F.col("src"))
+            .select(F.col("dst").alias("src"), F.col("m").alias("dst")))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Links a node and its smaller neighbours to the smallest of them."""
+    smaller = _both_ways(edges).filter(F.col("dst") < F.col("src"))
+    mins = smaller.groupBy("src").agg(F.min("dst").alias("m"))
+    spokes = smaller.join(mins, "src").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
+    return spokes.unionByName(mins.select("src", F.col("m").alias("dst")))
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """``(id, component)`` where component is the smallest id in the node's component.
 
-    Min-label propagation along edges plus pointer jumping (a node adopts its
-    label's label), each round checkpointed so lineage stays short.
+    Alternating large-star and small-star rounds (Kiveris et al., 2014) turn
+    every component into a star around its smallest id in O(log^2 n) rounds;
+    each round's edges are checkpointed so lineage stays short.
     """
-    both = (edges.select("src", "dst")
-            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .filter(F.col("src") != F.col("dst")).distinct())
-    both = cut_lineage(both)
-    labels = cut_lineage(nodes.select(F.col("id"), F.col("id").alias("label")).distinct())
+    current = cut_lineage(edges.select("src", "dst").filter(F.col("src") != F.col("dst"))
+                          .distinct())
     for _ in range(max_rounds):
-        hooked = (both.join(labels.withColumnRenamed("id", "dst"), "dst")
-                  .groupBy("src").agg(F.min("label").alias("nb")))
-        step = (labels.join(hooked.withColumnRenamed("src", "id"), "id", "left")
-                .select("id", F.least("label", F.coalesce("nb", "label")).alias("label")))
-        parent = step.select(F.col("id").alias("label"), F.col("label").alias("plabel"))
-        jumped = (step.join(parent, "label", "left")
-                  .select("id", F.least("label", F.coalesce("plabel", "label")).alias("label")))
-        jumped = cut_lineage(jumped)
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "id")
-                   .filter(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError("connected components did not converge")
+        step = _small_star(_large_star(current))
+        step = cut_lineage(step.filter(F.col("src") != F.col("dst")).distinct())
+        same = (step.subtract(current).limit(1).count() == 0
+                and current.subtract(step).limit(1).count() == 0)
+        current = step
+        if same:
+            break
+    else:
+        raise RuntimeError("connected components did not converge")
+    centre = (_both_ways(current).groupBy("src").agg(F.min("dst").alias("m"))
+              .select(F.col("src").alias("id"), F.least("src", "m").alias("component")))
+    return (nodes.select("id").distinct().join(centre, "id", "left")
+            .select("id", F.coalesce("component", "id").alias("component")))
 
 
 def dbscan(points: DataFrame, columns: Sequence[str], eps: float, min_samples: int,

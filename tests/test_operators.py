@@ -322,3 +322,17 @@ def test_dbscan_dense_cells_match_brute_force(spark):
         got = density.dbscan(df, ["a", "b", "c"], eps=0.5, min_samples=5, grid_dims=dims,
                              block_rows=block).collect()
         assert {r["user_id"]: (r["group_dbscan"], r["is_core"]) for r in got} == want
+
+
+def test_connected_components_on_a_long_path_and_a_star(spark):
+    rng = np.random.default_rng(1)
+    order = rng.permutation(60) + 1000  # a path visiting ids in random order
+    path = [(int(a), int(b)) for a, b in zip(order[:-1], order[1:])]
+    star = [(5, i) for i in range(6, 40)]
+    edges = spark.createDataFrame(path + star, "src long, dst long")
+    ids = sorted(set(order.tolist()) | set(range(5, 40)) | {1, 2})
+    nodes = spark.createDataFrame([(i,) for i in ids], "id long")
+    got = {r["id"]: r["component"] for r in density.connected_components(nodes, edges).collect()}
+    assert all(got[i] == int(order.min()) for i in order)
+    assert all(got[i] == 5 for i in range(5, 40))
+    assert got[1] == 1 and got[2] == 2
