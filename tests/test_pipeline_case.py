@@ -2,7 +2,8 @@
 
 Customer 1 cancels trip T2, so only T1 counts for trips; customer 2 has a hotel
 stay that ends before it starts; customer 3 only browses; customer 4's first
-session starts exactly at the cutoff and so is not recent.
+session starts exactly at the cutoff and so is not recent.  All customers,
+places and trips here are made up for the test.
 """
 
 from __future__ import annotations
