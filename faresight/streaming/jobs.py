@@ -128,12 +128,15 @@ def start_session_metrics(spark: SparkSession, input_folder: str, flights_source
     Sessions that name a trip are joined with the static flights table; the
     others bypass the join, so NULL trip keys never gather in one partition.
     """
-    recent = distinct_recent_stream(read_session_stream(spark, input_folder, files_per_batch),
-                                    config)
+    since = sessions_since(read_session_stream(spark, input_folder, files_per_batch),
+                           config.cutoff)
     flights = read_table(spark, flights_source, "flights").select("trip_id", "checked_bags")
-    with_trip = recent.filter(F.col("trip_id").isNotNull()).join(flights, "trip_id", "left")
-    without = recent.filter(F.col("trip_id").isNull()) \
-                    .withColumn("checked_bags", F.lit(None).cast("int"))
+    # Copies share their trip_id, so splitting before de-duplication keeps the two
+    # de-duplication states disjoint instead of both holding every session.
+    with_trip = (since.filter(F.col("trip_id").isNotNull()).dropDuplicates(["session_id"])
+                 .join(flights, "trip_id", "left"))
+    without = (since.filter(F.col("trip_id").isNull()).dropDuplicates(["session_id"])
+               .withColumn("checked_bags", F.lit(None).cast("int")))
     rows = with_trip.unionByName(without)
     agg = (rows.filter(F.col("user_id").isNotNull()).groupBy("user_id")
            .agg(F.count(F.lit(1)).alias("session_count"),
