@@ -28,6 +28,7 @@ from faresight.operators import (
 )
 from faresight.operators.distributed import cut_lineage
 from faresight.plans.features import DEFAULT, FeaturePlan, plan_for
+from faresight.plans.profiles import SUMMARY_COLUMNS
 
 
 @dataclass
@@ -131,10 +132,6 @@ SEGMENTED_COLUMNS = (
     "booking_segment", "group_dbscan",
 )
 
-SUMMARY_COLUMNS = ("age", "money_spent_hotel", "num_sessions", "num_trips", "value_score",
-                   "has_children", "avg_bags", "avg_nights_per_trip")
-
-
 def model_plan(spark: SparkSession, source, config: SegmentationConfig = DEFAULT,
                with_personas: bool = False) -> ModelPlan:
     return ModelPlan(plan_for(spark, source, config, with_personas=with_personas))
