@@ -12,16 +12,16 @@ micro-batch into a ``KeyedTable`` keyed by ``user_id``.
   are written.
 * ``start_user_perks`` must apply late cancellations to trips booked in earlier
   batches, which a running aggregate cannot undo.  It keeps the distinct
-  sessions in a store and, per batch, recomputes with the batch feature plan
-  only the customers the batch can affect: its own customers and everyone
-  sharing a trip with them, plus the cancelling customers those trips need.
+  sessions in a store bucketed by customer (plus a trip index bucketed by
+  trip) and, per batch, recomputes with the batch feature plan only the
+  customers the batch can affect: its own customers and everyone sharing a
+  trip with them, plus the cancelling customers those trips need.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from faresight.config import SegmentationConfig
 from faresight.functions.scalars import duration_seconds
 from faresight.operators.cohort import SESSION_COLUMNS, sessions_since
+from faresight.operators.distributed import cut_lineage
 from faresight.plans.features import DEFAULT, FeaturePlan
 from faresight.sources.tables import TABLE_SCHEMAS, TravelTables, read_table
 from faresight.streaming.keyed_table import KeyedTable
@@ -161,42 +162,86 @@ def user_perks_table(output: str) -> KeyedTable:
 
 
 class SessionStore:
-    """Distinct recent sessions seen so far, one ``batch=<id>`` folder per micro-batch."""
+    """Distinct recent sessions seen so far, laid out for keyed lookups.
 
-    def __init__(self, path: str):
-        self.path = path
+    Each micro-batch goes to its own ``batch=<id>`` folder (overwritten on
+    replay), split into ``user_bucket`` folders by a hash of ``user_id``.  A trip
+    index with the trip-session keys is split into ``trip_bucket`` folders by a
+    hash of ``trip_id``.  Lookups name the buckets they need, so Spark lists and
+    reads only those folders.
+    """
 
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Stores one micro-batch (replacing a failed attempt) and returns it as written."""
-        folder = os.path.join(self.path, f"batch={int(batch_id)}")
-        rows.select(*SESSION_COLUMNS).write.mode("overwrite").parquet(folder)
-        return rows.sparkSession.read.schema(TABLE_SCHEMAS["sessions"]).parquet(folder)
+    def __init__(self, path: str, buckets: int = 64):
+        self.path = path
+        self.buckets = buckets
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        full = T.StructType(TABLE_SCHEMAS["sessions"].fields
-                            + [T.StructField("batch", T.LongType())])
-        return spark.read.schema(full).parquet(self.path).select(*SESSION_COLUMNS)
+    def user_bucket(self, col: str = "user_id"):
+        return F.pmod(F.xxhash64(F.col(col), F.lit(11)), F.lit(self.buckets)).cast("int")
 
+    def trip_bucket(self, col: str = "trip_id"):
+        return F.pmod(F.xxhash64(F.col(col), F.lit(13)), F.lit(self.buckets)).cast("int")
 
-def affected_sessions(store: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Stores one micro-batch (replacing a failed attempt) and returns it as written."""
+        sessions = os.path.join(self.path, "sessions", f"batch={int(batch_id)}")
+        trips = os.path.join(self.path, "trips", f"batch={int(batch_id)}")
+        (rows.select(*SESSION_COLUMNS).withColumn("user_bucket", self.user_bucket())
+             .write.mode("overwrite").partitionBy("user_bucket").parquet(sessions))
+        spark = rows.sparkSession
+        written = spark.read.schema(TABLE_SCHEMAS["sessions"]).parquet(sessions)
+        (written.filter(F.col("trip_id").isNotNull())
+                .select("trip_id", "user_id", "cancellation")
+                .withColumn("trip_bucket", self.trip_bucket())
+                .write.mode("overwrite").partitionBy("trip_bucket").parquet(trips))
+        return written
+
+    def _buckets(self, keys: DataFrame, bucket) -> list[int]:
+        return [r[0] for r in keys.select(bucket.alias("b")).distinct().collect()]
+
+    def sessions_of(self, spark: SparkSession, users: DataFrame) -> DataFrame:
+        """Stored sessions of the given customers, reading only their buckets."""
+        full = T.StructType(TABLE_SCHEMAS["sessions"].fields + [
+            T.StructField("batch", T.LongType()), T.StructField("user_bucket", T.IntegerType())])
+        wanted = self._buckets(users, self.user_bucket())
+        stored = spark.read.schema(full).parquet(os.path.join(self.path, "sessions"))
+        return (stored.filter(F.col("user_bucket").isin(wanted))
+                .join(users.select("user_id").distinct(), "user_id", "left_semi")
+                .select(*SESSION_COLUMNS))
+
+    def trip_sessions_of(self, spark: SparkSession, trips: DataFrame) -> DataFrame:
+        """``(trip_id, user_id, cancellation)`` of stored sessions naming the given trips."""
+        full = T.StructType([
+            T.StructField("trip_id", T.StringType()), T.StructField("user_id", T.LongType()),
+            T.StructField("cancellation", T.BooleanType()),
+            T.StructField("batch", T.LongType()), T.StructField("trip_bucket", T.IntegerType())])
+        wanted = self._buckets(trips, self.trip_bucket())
+        stored = spark.read.schema(full).parquet(os.path.join(self.path, "trips"))
+        return (stored.filter(F.col("trip_bucket").isin(wanted))
+                .join(trips.select("trip_id").distinct(), "trip_id", "left_semi")
+                .select("trip_id", "user_id", "cancellation"))
+
+
+def affected_sessions(store: SessionStore, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Customers a batch can change, and the stored sessions needed to recompute them.
 
     Affected: the batch's customers and every customer sharing a trip with
     them (a late cancellation, or a canceller becoming active, changes those
     trips).  Needed: all sessions of the affected customers and of customers
     who cancelled one of their trips (whose activity decides if it counts).
+    Every lookup reads only the store buckets of the keys it asks for.
     """
-    batch_users = batch.select("user_id").distinct()
-    touched = (store.join(batch_users, "user_id", "left_semi")
+    spark = batch.sparkSession
+    batch_users = cut_lineage(batch.select("user_id").distinct())
+    touched = (store.sessions_of(spark, batch_users)
                .filter(F.col("trip_id").isNotNull()).select("trip_id").distinct())
-    sharing = store.join(touched, "trip_id", "left_semi").select("user_id")
-    affected = batch_users.unionByName(sharing).distinct()
-    their_trips = (store.join(affected, "user_id", "left_semi")
+    sharing = store.trip_sessions_of(spark, touched).select("user_id")
+    affected = cut_lineage(batch_users.unionByName(sharing).distinct())
+    their_trips = (store.sessions_of(spark, affected)
                    .filter(F.col("trip_id").isNotNull()).select("trip_id").distinct())
-    cancellers = (store.filter(F.col("cancellation") == F.lit(True))
-                  .join(their_trips, "trip_id", "left_semi").select("user_id"))
-    relevant = affected.unionByName(cancellers).distinct()
-    return affected, store.join(relevant, "user_id", "left_semi")
+    cancellers = (store.trip_sessions_of(spark, their_trips)
+                  .filter(F.col("cancellation") == F.lit(True)).select("user_id"))
+    relevant = cut_lineage(affected.unionByName(cancellers).distinct())
+    return affected, store.sessions_of(spark, relevant)
 
 
 def start_user_perks(spark: SparkSession, input_folder: str, static_source, output: str,
@@ -214,13 +259,11 @@ def start_user_perks(spark: SparkSession, input_folder: str, static_source, outp
 
     def process(batch: DataFrame, batch_id: int) -> None:
         written = store.append(batch, batch_id)
-        stored = store.read(batch.sparkSession).persist(StorageLevel.MEMORY_AND_DISK)
-        affected, needed = affected_sessions(stored, written.select("user_id"))
+        affected, needed = affected_sessions(store, written.select("user_id"))
         plan = FeaturePlan(TravelTables(users, needed, flights, hotels), config)
         rows = plan.user_perks.join(affected, "user_id", "left_semi")
         table.upsert(rows, batch_id)
         plan.release()
-        stored.unpersist()
 
     writer = (recent.writeStream.outputMode("append")
               .option("checkpointLocation", checkpoint)
