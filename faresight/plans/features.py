@@ -281,14 +281,19 @@ def cohort_funnel(spark: SparkSession, source, config: SegmentationConfig = DEFA
     s = p.tables.sessions
     raw = s.agg(F.count(F.lit(1)).alias("raw_rows"),
                 F.count_distinct("session_id").alias("distinct_sessions"))
-    recent = p.recent.agg(F.count(F.lit(1)).alias("recent_sessions"))
-    active = p.active.agg(F.count(F.lit(1)).alias("active_users"))
-    cohort_n = p.cohort.agg(F.count(F.lit(1)).alias("cohort_sessions"))
+    recent = p.recent_core.agg(F.count(F.lit(1)).alias("recent_sessions"))
+    # Cohort sessions are the recent sessions of active customers, so both counts
+    # come from one pass over the cached per-customer activity.
+    is_active = F.col("session_count") > F.lit(config.more_than)
+    cohort_counts = p.activity.agg(
+        F.count_if(is_active).alias("active_users"),
+        F.coalesce(F.sum(F.when(is_active, F.col("session_count"))), F.lit(0))
+         .alias("cohort_sessions"))
     cancelled = p.cancelled.agg(F.count(F.lit(1)).alias("cancelled_trips"))
     valid = p.valid.agg(F.count(F.lit(1)).alias("valid_trip_sessions"),
                         F.count_distinct("trip_id").alias("valid_trips"))
     row = {}
-    for part in (raw, recent, active, cohort_n, cancelled, valid):
+    for part in (raw, recent, cohort_counts, cancelled, valid):
         row.update(part.first().asDict())
     cols = ("raw_rows", "distinct_sessions", "recent_sessions", "active_users",
             "cohort_sessions", "cancelled_trips", "valid_trip_sessions", "valid_trips")
