@@ -336,3 +336,27 @@ def test_connected_components_on_a_long_path_and_a_star(spark):
     assert all(got[i] == int(order.min()) for i in order)
     assert all(got[i] == 5 for i in range(5, 40))
     assert got[1] == 1 and got[2] == 2
+
+
+def test_small_table_operators(spark):
+    df = spark.createDataFrame([(1, None, -2, "x"), (2, 3.0, 0, None), (3, 4.0, None, "z")],
+                               "user_id long, v double, nights int, s string")
+    assert [r[0] for r in cleaning.require_present(df, ["v", "s"]).collect()] == [3]
+    shaped = cleaning.shape_columns(df, keep=["user_id", "v", "s"], rename={"v": "value"},
+                                    drop=["s", "absent"])
+    assert shaped.columns == ["user_id", "value"]
+    filled = cleaning.fill_defaults(df, {"v": 0, "s": "none"})
+    assert [(r["v"], r["s"]) for r in filled.orderBy("user_id").collect()] == [
+        (0.0, "x"), (3.0, "none"), (4.0, "z")]
+    repaired = cohort.repair_nights(df).orderBy("user_id").collect()
+    assert [r["nights"] for r in repaired] == [1, 0, None]
+
+
+def test_run_sql_binds_parameters(spark):
+    from faresight.sources.tables import run_sql
+
+    spark.createDataFrame([(1, 5), (2, 9)], "k long, n int").createOrReplaceTempView("numbers")
+    got = run_sql(spark, "SELECT k FROM numbers WHERE n > :limit", args={"limit": 7}).collect()
+    assert [r[0] for r in got] == [2]
+    with pytest.raises(FileNotFoundError):
+        run_sql(spark, "/nowhere/query.sql")
