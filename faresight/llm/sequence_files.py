@@ -2,8 +2,8 @@
 
 Documents are sorted by key over all tasks; each task lays its documents' ids
 end to end and writes them as one Arrow file.  Every record batch holds
-``ids``, a fixed-size list of 32-bit ids for each sequence, and ``mask``, 1 for
-ids and 0 for what fills up the file's last sequence.  As all sequences and
+``ids``, a fixed-size list of 16-bit ids (32-bit for a larger vocabulary) for each
+sequence, and ``mask``, false for what fills up the file's last sequence.  As all sequences and
 batches have the same length, sequence ``n`` is found by arithmetic, and a
 memory-mapped file gives it without copying.
 
@@ -12,6 +12,7 @@ An index (a Parquet table) tells where each document begins.
 
 from __future__ import annotations
 
+import re
 import zlib
 from functools import lru_cache
 from typing import Iterator
@@ -27,33 +28,57 @@ from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
-from faresight.llm.storage import new_folder, saved
+from faresight.llm.storage import new_folder, saved, text_batches
 
 SEQUENCE_IDS = 1024
 BATCH_SEQUENCES = 64
-CACHED_WORDS = 500_000
+CACHED_WORDS = 600_000
+#: Latin letters whose small form is one letter.
+LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-įı-ɏ]+")
 
 
 class WordEncoder:
-    """Ids by a tokenizer that never merges across white space; words seen before are looked up."""
+    """Ids by a tokenizer that lowers letters and never merges across white space or signs.
+
+    Words seen before are looked up.  A new word of Latin letters is looked up
+    once more without capitals and a last full stop or comma; what is still new
+    goes to the tokenizer, many words in one call.
+    """
 
     def __init__(self, definition: str):
         self._library = Tokenizer.from_str(definition)
+        self.type = np.dtype("<u2" if self._library.get_vocab_size() <= 1 << 16 else "<u4")
         self._known: dict[str, bytes] = {"": b""}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text, without begin or end tokens."""
-        known = self._known
-        if len(known) > CACHED_WORDS:
-            known.clear()
-            known[""] = b""
+        if len(self._known) > CACHED_WORDS:
+            self._known = {"": b""}
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        new = list({w for words in split for w in words if w not in known})
-        for at in range(0, len(new), 10_000):
-            some = new[at:at + 10_000]
-            for word, found in zip(some, self._library.encode_batch_fast(some, add_special_tokens=False)):
-                known[word] = np.array(found.ids, dtype="<u4").tobytes()
-        return [np.frombuffer(b"".join([known[w] for w in words]), dtype="<u4") for words in split]
+        self._learn({w for words in split for w in words if w not in self._known})
+        known = self._known
+        return [np.frombuffer(b"".join([known[w] for w in words]), dtype=self.type) for words in split]
+
+    def _learn(self, new: set[str]) -> None:
+        known, stems, others = self._known, {}, [w for w in (".", ",") if w not in self._known]
+        for word in new:
+            sign = word[-1] if word[-1] in ".," else ""
+            stem = word[:-1] if sign else word
+            if LATIN.fullmatch(stem):
+                stems[word] = (stem.lower(), sign)
+            else:
+                others.append(word)
+        for word, found in zip(others, self._library.encode_batch_fast(others, add_special_tokens=False)):
+            known[word] = np.array(found.ids, dtype=self.type).tobytes()
+        unknown = list({stem for stem, _ in stems.values() if stem not in known})
+        for at in range(0, len(unknown), 256):
+            some = unknown[at:at + 256]
+            found = self._library.encode(" ".join(some), add_special_tokens=False)
+            ids = np.array(found.ids, dtype=self.type)
+            for stem, own in zip(some, np.split(ids, np.flatnonzero(np.diff(found.word_ids)) + 1)):
+                known[stem] = own.tobytes()
+        for word, (stem, sign) in stems.items():
+            known[word] = known[stem] + known[sign]
 
 
 @lru_cache(maxsize=2)
@@ -61,14 +86,14 @@ def _encoder(definition: str) -> WordEncoder:
     return WordEncoder(definition)
 
 
-SCHEMA = pa.schema([("ids", pa.list_(pa.uint32(), SEQUENCE_IDS)), ("mask", pa.list_(pa.uint8(), SEQUENCE_IDS))])
-
-
 class SequenceWriter:
     """Writes ids into one Arrow file; at most one batch of them is held."""
 
-    def __init__(self, sink):
-        self._file = pa.ipc.new_file(sink, SCHEMA)
+    def __init__(self, sink, kind: np.dtype = np.dtype("<u4")):
+        self._schema = pa.schema([("ids", pa.list_(pa.from_numpy_dtype(kind), SEQUENCE_IDS)),
+                                  ("mask", pa.list_(pa.bool_(), SEQUENCE_IDS))])
+        self._type = kind
+        self._file = pa.ipc.new_file(sink, self._schema)
         self._held: list[np.ndarray] = []
         self._size = 0
 
@@ -84,13 +109,14 @@ class SequenceWriter:
             self._size = len(self._held[0])
 
     def _write(self, ids: np.ndarray, used: int) -> None:
-        mask = (np.arange(len(ids)) < used).astype(np.uint8)
+        mask = np.arange(len(ids)) < used
         self._file.write_batch(pa.RecordBatch.from_arrays(
-            [pa.FixedSizeListArray.from_arrays(pa.array(x), SEQUENCE_IDS) for x in (ids, mask)], schema=SCHEMA))
+            [pa.FixedSizeListArray.from_arrays(pa.array(x), SEQUENCE_IDS) for x in (ids, mask)],
+            schema=self._schema))
 
     def close(self) -> None:
         if self._size:
-            ids = np.concatenate(self._held).astype(np.uint32)
+            ids = np.concatenate(self._held).astype(self._type)
             self._write(np.pad(ids, (0, -len(ids) % SEQUENCE_IDS)), len(ids))
         self._file.close()
 
@@ -102,7 +128,7 @@ class SequenceReader:
         system, path = fs.FileSystem.from_uri(uri)
         local = isinstance(system, fs.LocalFileSystem)
         self._file = pa.ipc.open_file(pa.memory_map(path) if local else system.open_input_file(path))
-        self._at, self._ids = -1, np.empty(0, dtype=np.uint32)
+        self._at, self._ids = -1, np.empty(0, dtype=np.uint16)
 
     def sequence(self, n: int) -> np.ndarray:
         """The ``n``-th sequence with its filling."""
@@ -137,6 +163,7 @@ def write_sequences(docs: DataFrame, definition: str, end_id: int = 1, key: str
     folder and goes when Python exits.
     """
     spark = docs.sparkSession
+    text_batches(spark)
     uri = folder or new_folder(spark, "sequences")
     uri = uri if ":" in uri else f"file://{uri}"
 
@@ -145,15 +172,15 @@ def write_sequences(docs: DataFrame, definition: str, end_id: int = 1, key: str
         name = f"part-{task.partitionId():05d}.arrow"
         system, path = fs.FileSystem.from_uri(uri)
         system.create_dir(path, recursive=True)
-        own, first, writer = f"{path}/.{name}-{task.taskAttemptId()}", 0, None
+        own, first = f"{path}/.{name}-{task.taskAttemptId()}", 0
         encoder = _encoder(definition)
         with system.open_output_stream(own) as sink:
-            writer = SequenceWriter(sink)
+            writer = SequenceWriter(sink, encoder.type)
             for batch in batches:
                 sizes = []
                 for at in range(0, len(batch), 256):
                     for ids in encoder.encode([t or "" for t in batch["text"][at:at + 256]]):
-                        writer.add(np.append(ids, np.uint32(end_id)))
+                        writer.add(np.append(ids, encoder.type.type(end_id)))
                         sizes.append(len(ids) + 1)
                 ends = first + np.cumsum(sizes, dtype=np.int64)
                 yield pd.DataFrame({"key": batch["key"], "file": f"{uri}/{name}", "part": task.partitionId(),
