@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from faresight.llm.storage import free_name, saved, text_key
+from faresight.llm.storage import free_name, saved, text_batches, text_key
 
 WINDOW_WORDS = 13
 SHINGLE_WORDS = 5
@@ -136,6 +136,7 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, key: str = "doc_id", text:
     Missing texts have no words.  An empty benchmark hits nothing.
     """
     spark = docs.sparkSession
+    text_batches(spark)
     windows = saved(benchmark_windows(items, item, item_text), "windows")
     sizes = [r[0] for r in windows.select(F.least("n_words", F.lit(SHINGLE_WORDS))).distinct().collect()]
     shingles = windows.select("window", F.posexplode("shingles").alias("offset", "hash"))

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faresight.llm.storage import free_name, saved
+from faresight.llm.storage import free_name, saved, text_batches
 
 SIGNALS = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, "
            "n_repeat_words long, severity double")
@@ -154,6 +154,7 @@ def passing_documents(docs: DataFrame, text: str = "text", host: str = "source",
     which is cheaper than shuffling or storing them.  Documents without words
     never pass; repeated rows are judged alike; an empty table stays empty.
     """
+    text_batches(docs.sparkSession)
     s = free_name(docs, "signals")
     measured = signals(F.col(text), limits)
     hosts = saved(host_verdicts(docs.select(host, measured.alias(s)), host, s, limits), "verdicts")

@@ -24,6 +24,7 @@ TOKEN_LIMIT = 512
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    storage.text_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from faresight.llm.golay import MAX_BITS, fingerprint_keys
-from faresight.llm.storage import free_name, saved
+from faresight.llm.storage import free_name, saved, text_batches
 from faresight.operators.density import connected_components
 
 SEED = 42
@@ -164,6 +164,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     identifies the group in any case.  Missing, empty and word-free texts share
     fingerprint 0 and form a group with whatever lies near it.
     """
+    text_batches(docs.sparkSession)
     rows = saved(docs.select(F.col(key).alias("key"),
                              fingerprints(F.col(text), shingle_words).alias("print")), "prints")
     prints = saved(rows.groupBy("print").agg(F.min("key").alias("first_key")), "distinct-prints")

@@ -42,6 +42,13 @@ def _remove_made() -> None:
             return
 
 
+def text_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Hands Python at most ``rows`` rows at a time for the rest of the session, as texts are long."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= rows:
+        spark.conf.set(name, rows)
+
+
 def free_name(df: DataFrame, wanted: str) -> str:
     """``wanted``, or the first variant of it that is no column of ``df`` (case-insensitive)."""
     taken = {c.lower() for c in df.columns}
