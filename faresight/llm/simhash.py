@@ -187,10 +187,11 @@ def one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text",
     and text, so exactly one row stays.  Columns are unchanged.
     """
     groups = near_duplicate_groups(docs, key, text, shingle_words, max_bits)
-    chosen = saved(groups.filter(F.col(key).eqNullSafe(F.col("component_id")))
-                   .groupBy("group_print").agg(F.min(F.col(key)).alias("first_key"),
-                                               F.min("print").alias("first_print"),
-                                               F.count(F.lit(1)).alias("rows")), "chosen")
+    keys = groups.groupBy(F.col(key).alias("first_key")).agg(F.count(F.lit(1)).alias("rows"))
+    firsts = (groups.filter(F.col(key).eqNullSafe(F.col("component_id"))).groupBy("group_print")
+              .agg(F.min(F.col(key)).alias("first_key"), F.min("print").alias("first_print")).alias("f"))
+    chosen = saved(firsts.join(keys.alias("k"), F.expr("f.first_key <=> k.first_key"))
+                   .select("f.*", "k.rows"), "chosen")
     d = free_name(docs, "doc")
     whole = docs.select(F.struct(*docs.columns).alias(d))
     once = whole.join(chosen.filter("rows = 1"),

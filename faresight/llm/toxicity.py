@@ -167,7 +167,7 @@ def learn_terms(labelled: DataFrame, most: int = 5000, purity: float = 0.95, sup
     share = F.col("yes") / texts[1]
     rows = (labelled.select("text", "toxic").mapInPandas(count, "term string, toxic int, n long")
             .groupBy("term").agg(toxic.alias("yes"), (F.sum("n") - toxic).alias("no"))
-            .filter((F.col("yes") >= least) & (share / (share + (F.col("no") + 0.5) / texts[0]) >= purity))
+            .filter((F.col("yes") >= least) & (share / (share + (F.col("no") + 1) / texts[0]) >= purity))
             .orderBy(F.desc("yes"), F.length("term"), "term").limit(most).collect())
     pure = {r["term"] for r in rows}
     varied = (labelled.filter("toxic = 1").select("text").mapInPandas(surroundings, "term string, around string")
