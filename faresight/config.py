@@ -53,6 +53,8 @@ class SegmentationConfig:
     k: int = 9
     kmeans_seed: int = 42
     kmeans_max_iter: int = 300
+    kmeans_starts: int = 10
+    layout_parts: int = 32
     sweep_ks: tuple[int, ...] = tuple(range(2, 20))
     neighbors_k: int = 5
     dbscan_eps: float = 0.4

@@ -78,8 +78,8 @@ def impute_missing(df: DataFrame, columns: Sequence[str]) -> Imputation:
     for c in text:
         filled[c] = "Unknown"
         out = out.withColumn(c, F.coalesce(F.col(c), F.lit("Unknown")))
-    for c, v in filled.items():
-        log.info("imputed %s with %r", c, v)
+    log.warning("imputed columns: %s",
+                ", ".join(f"{c} with {v!r}" for c, v in filled.items()) or "none")
     return Imputation(out, filled)
 
 

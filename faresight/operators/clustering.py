@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 from faresight.operators.distributed import cut_lineage
 
 
-def stable_layout(points: DataFrame, key: str = "user_id", parts: int | None = None) -> DataFrame:
-    """Hash-partitions on ``key``, sorts within partitions and checkpoints."""
-    n = parts or int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return cut_lineage(points.repartition(n, key).sortWithinPartitions(key))
+def stable_layout(points: DataFrame, key: str = "user_id", parts: int = 32) -> DataFrame:
+    """Hash-partitions on ``key``, sorts within partitions and checkpoints.
+
+    Seeding depends on the layout, so ``parts`` is a parameter, not a session setting.
+    """
+    return cut_lineage(points.repartition(parts, key).sortWithinPartitions(key))
 
 
 def with_vector(points: DataFrame, columns: Sequence[str], name: str = "features") -> DataFrame:
@@ -48,17 +50,22 @@ def renumber_by_smallest_key(labelled: DataFrame, label: str, key: str = "user_i
 
 def kmeans_labels(points: DataFrame, columns: Sequence[str], k: int, seed: int = 42,
                   max_iter: int = 300, tol: float = 1e-9, key: str = "user_id",
-                  name: str = "group_k_means", layout: bool = True):
+                  name: str = "group_k_means", layout: bool = True, starts: int = 1):
     """Fits k-means on ``columns`` and returns ``(labels, model)``.
 
     ``labels`` is ``(key, name)`` with clusters numbered by smallest member key.
     The small ``tol`` makes Lloyd iterations run until centres stop moving, so
     each centre is the mean of its members and every point is nearest its own.
+    Of ``starts`` fits with successive seeds, the one with the smallest sum of
+    squared distances counts.
     """
     data = stable_layout(points.select(key, *columns), key) if layout else points
     vec = with_vector(data, columns)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features",
-                   predictionCol="_cluster").fit(vec)
+    vec = vec.persist()
+    fits = [KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=tol, featuresCol="features",
+                   predictionCol="_cluster").fit(vec) for i in range(starts)]
+    vec.unpersist()
+    model = min(fits, key=lambda fit: fit.summary.trainingCost)
     assigned = model.transform(vec).select(key, "_cluster")
     return renumber_by_smallest_key(assigned, "_cluster", key, name).select(key, name), model
 

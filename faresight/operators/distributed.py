@@ -44,8 +44,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def output_folder(spark: SparkSession, name: str) -> str:
-    """A stable folder for an export under the shared folder (reruns overwrite it)."""
-    base = shared_folder(spark)
+    """A folder for an export that stays the same from run to run, so reruns replace it.
+
+    It lies beside the checkpoints, in the folder that ``spark.checkpoint.dir``
+    names; only where that is unset, as in local trials, under the session's own.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None) or shared_folder(spark)
     return os.path.join(base.rstrip("/"), "exports", name)
 
 

@@ -69,12 +69,8 @@ def assign_segment(df: DataFrame, rules: Sequence[Rule] = SEGMENT_RULES) -> Data
 def cluster_offers(df: DataFrame, offers: DataFrame, key: str = "group_k_means") -> DataFrame:
     """Gives each row the main and backup offer of its cluster.
 
-    ``offers`` is a lookup keyed by ``cluster_id`` with one row per cluster; it is
-    broadcast only after its row count is checked against a small bound.
+    ``offers`` is a lookup keyed by ``cluster_id`` with one row per cluster.
     """
-    size = offers.count()
     lookup = offers.select(F.col("cluster_id").alias(key), "cluster_name", "main_offer",
                            "backup_offer")
-    if size <= 10_000:
-        lookup = F.broadcast(lookup)
     return df.join(lookup, key, "left")

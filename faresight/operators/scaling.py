@@ -25,6 +25,7 @@ def standardize(df: DataFrame, columns: Sequence[str], key: str = "user_id") ->
     stats = df.agg(*[F.avg(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(columns)],
                    *[F.stddev_pop(F.col(c).cast("double")).alias(f"s{i}")
                      for i, c in enumerate(columns)],
+                   *[(F.min(c) == F.max(c)).alias(f"c{i}") for i, c in enumerate(columns)],
                    *[F.count_if(missing(fields[c])).alias(f"n{i}")
                      for i, c in enumerate(columns)]).first()
     bad = [c for i, c in enumerate(columns) if stats[f"n{i}"]]
@@ -33,7 +34,8 @@ def standardize(df: DataFrame, columns: Sequence[str], key: str = "user_id") ->
     out = [F.col(key)]
     for i, c in enumerate(columns):
         mean, sd = stats[f"m{i}"], stats[f"s{i}"]
-        if mean is None or not sd:
+        # Merged partitions can leave a constant column a tiny deviation, so its range decides.
+        if mean is None or not sd or stats[f"c{i}"]:
             out.append(F.lit(0.0).alias(c))
         else:
             out.append(((F.col(c).cast("double") - F.lit(mean)) / F.lit(sd)).alias(c))

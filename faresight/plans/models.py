@@ -65,13 +65,14 @@ class ModelPlan:
     @cached_property
     def scores(self) -> DataFrame:
         projected = reduction.project(self.standardized, self.pca)
-        return clustering.stable_layout(projected, "user_id")
+        return clustering.stable_layout(projected, "user_id", self.config.layout_parts)
 
     @cached_property
     def kmeans(self) -> DataFrame:
         labels, _ = clustering.kmeans_labels(self.scores, self.score_names, self.config.k,
                                              self.config.kmeans_seed,
-                                             self.config.kmeans_max_iter, layout=False)
+                                             self.config.kmeans_max_iter, layout=False,
+                                             starts=self.config.kmeans_starts)
         return cut_lineage(labels)
 
     @cached_property
@@ -109,10 +110,9 @@ class ModelPlan:
     @cached_property
     def segmented(self) -> DataFrame:
         """The 23-column segmented customer table."""
-        out = (self.features
+        out = (rules.assign_segment(self.features)
                .join(self.named, "user_id", "left")
                .join(self.value_scores, "user_id", "left")
-               .join(self.segments, "user_id", "left")
                .join(self.dbscan.select("user_id", "group_dbscan"), "user_id", "left"))
         return out.select(*SEGMENTED_COLUMNS)
 

@@ -100,16 +100,13 @@ def perk_segment_crosstab(spark: SparkSession, source,
                           config: SegmentationConfig = DEFAULT) -> DataFrame:
     """Customers per (booking segment, perk), 0 for empty cells of occurring values."""
     plan = plan_for(spark, source, config)
-    joined = segments_of(plan).join(plan.user_perks.select("user_id", "perk"), "user_id")
-    return profiling.crosstab(joined, "booking_segment", "perk",
+    return profiling.crosstab(rules.assign_segment(plan.clean_features), "booking_segment", "perk",
                               values=rules.rule_labels(rules.PERK_RULES))
 
 
 def _segment_frame(plan: FeaturePlan) -> DataFrame:
-    scores = plan.clean_features.select(
-        "user_id", spend_per_session("money_spent_hotel", "num_sessions").alias("value_score"))
-    return (plan.clean_features.join(segments_of(plan), "user_id")
-            .join(scores, "user_id"))
+    return rules.assign_segment(plan.clean_features).withColumn(
+        "value_score", spend_per_session("money_spent_hotel", "num_sessions"))
 
 
 def segment_summary(spark: SparkSession, source, config: SegmentationConfig = DEFAULT) -> DataFrame:
@@ -122,8 +119,7 @@ def segment_group_means(spark: SparkSession, source,
                         config: SegmentationConfig = DEFAULT) -> DataFrame:
     """Unrounded mean of every model feature per booking segment, with member counts."""
     plan = plan_for(spark, source, config)
-    joined = plan.clean_features.join(segments_of(plan), "user_id")
-    return profiling.group_means(joined, "booking_segment", config.features)
+    return profiling.group_means(rules.assign_segment(plan.clean_features), "booking_segment", config.features)
 
 
 def segment_demographics(spark: SparkSession, source,

@@ -160,13 +160,26 @@ class TravelTables:
     personas: DataFrame | None = None
 
 
+class SourceTables:
+    """The booking tables of one source, as ``TravelTables``, each opened when it is first used."""
+
+    def __init__(self, spark: SparkSession, source: str | Mapping[str, str], with_personas: bool):
+        self._spark, self._source = spark, source
+        if not with_personas:
+            self.personas = None
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in TABLE_SCHEMAS:
+            raise AttributeError(name)
+        table = read_table(self._spark, self._source, name)
+        setattr(self, name, table)
+        return table
+
+
 def load_tables(spark: SparkSession, source: str | Mapping[str, str],
-                with_personas: bool = False) -> TravelTables:
-    """Scans the booking tables from a folder of Parquet files (or a name -> path map)."""
-    tables = {name: read_table(spark, source, name) for name in TRAVEL_TABLES}
-    if with_personas:
-        tables["personas"] = read_table(spark, source, "personas")
-    return TravelTables(**tables)
+                with_personas: bool = False) -> SourceTables:
+    """The booking tables from a folder of Parquet files (or a name -> path map)."""
+    return SourceTables(spark, source, with_personas)
 
 
 def load_tables_jdbc(spark: SparkSession, url: str, properties: Mapping[str, str],

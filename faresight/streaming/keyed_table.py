@@ -34,8 +34,10 @@ class KeyedTable:
         full = T.StructType(self.schema.fields + [T.StructField("batch", T.LongType())])
         try:
             return spark.read.schema(full).parquet(self.path)
-        except AnalysisException:
-            return None
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":  # nothing stored yet
+                return None
+            raise
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current table: the latest stored row of every key."""
