@@ -161,12 +161,20 @@ class TravelTables:
 
 
 class SourceTables:
-    """The booking tables of one source, as ``TravelTables``, each opened when it is first used."""
+    """The booking tables of one source, as ``TravelTables``, each opened when it is first used.
+
+    Where the source maps names to paths, the tables it names are opened at
+    once, so a wrong path shows before any work starts.
+    """
 
     def __init__(self, spark: SparkSession, source: str | Mapping[str, str], with_personas: bool):
         self._spark, self._source = spark, source
         if not with_personas:
             self.personas = None
+        if not isinstance(source, str):
+            for name in TRAVEL_TABLES:
+                if name in source:
+                    getattr(self, name)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in TABLE_SCHEMAS:
