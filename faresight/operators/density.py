@@ -4,7 +4,7 @@ Neighbours within ``eps`` lie in grid cells (side ``eps`` on the first few
 axes) that differ by at most one step per gridded axis, since dropping axes
 never increases a distance.  Each cell is one block, split into salted
 sub-blocks when it holds more than ``block_rows`` points; block pairs are formed
-by an equi-join on adjacent cell keys.
+by equi-joins on cell and sub-block.
 
 Pass 1 counts each point's neighbours (itself included) to find the cores.
 Pass 2 links cores inside each block pair by local connected components and
@@ -51,19 +51,24 @@ def _cell_blocks(points: DataFrame, columns: Sequence[str], eps: float, grid_dim
 
 
 def _adjacent_pairs(blocks: DataFrame, g: int) -> DataFrame:
-    """Unordered pairs of blocks in the same or adjacent cells, each pair once."""
-    offsets = [list(o) for o in itertools.product((-1, 0, 1), repeat=g)]
+    """Unordered pairs of blocks in the same or adjacent cells, each pair once.
+
+    Bare block names are paired first, each cell with itself and the half of
+    its neighbours that follow it.  The points are then joined by cell and
+    sub-block, so those of a dense cell come from many tasks.
+    """
+    offsets = [o for o in itertools.product((-1, 0, 1), repeat=g) if o >= (0,) * g]
     offs = F.array(*[F.array(*[F.lit(x).cast("long") for x in o]) for o in offsets])
-    left = blocks.select(*[F.col(c).alias(f"a_{c}") for c in blocks.columns])
-    left = left.withColumn("_ncell", F.explode(F.transform(
-        offs, lambda o: F.zip_with(F.col("a_cell"), o, lambda c, d: c + d))))
-    right = blocks.select(*[F.col(c).alias(f"b_{c}") for c in blocks.columns])
-    pairs = left.join(right, F.col("_ncell") == F.col("b_cell")).drop("_ncell")
-    a_key = F.struct(F.col("a_cell").alias("cell"), F.col("a_sub").alias("sub"))
-    b_key = F.struct(F.col("b_cell").alias("cell"), F.col("b_sub").alias("sub"))
-    pairs = pairs.filter(a_key <= b_key)
-    pairs = pairs.withColumn("a_block", F.to_json(a_key)).withColumn("b_block", F.to_json(b_key))
-    return spread_pairs(pairs, 1)
+    a, b = (blocks.select(*[F.col(c).alias(f"{side}_{c}") for c in blocks.columns]) for side in "ab")
+    names = (a.select("a_cell", "a_sub", F.explode(F.transform(
+                 offs, lambda o: F.zip_with(F.col("a_cell"), o, lambda c, d: c + d))).alias("b_cell"))
+             .join(b.select("b_cell", "b_sub"), "b_cell")
+             .filter((F.col("a_cell") != F.col("b_cell")) | (F.col("a_sub") <= F.col("b_sub"))))
+    pairs = names.join(a, ["a_cell", "a_sub"]).join(b, ["b_cell", "b_sub"])
+    for side in "ab":
+        pairs = pairs.withColumn(f"{side}_block", F.to_json(F.struct(
+            F.col(f"{side}_cell").alias("cell"), F.col(f"{side}_sub").alias("sub"))))
+    return spread_pairs(pairs, "a_block", "b_block")
 
 
 _COUNTS = T.StructType([T.StructField("id", T.LongType()), T.StructField("n", T.LongType())])
@@ -207,7 +212,7 @@ def dbscan(points: DataFrame, columns: Sequence[str], eps: float, min_samples: i
     width = len(columns)
     g = min(grid_dims, width)
     base = cut_lineage(points.select(key, *columns))
-    blocks = _cell_blocks(base, columns, eps, g, key, block_rows)
+    blocks = cut_lineage(_cell_blocks(base, columns, eps, g, key, block_rows))
     counts = (_adjacent_pairs(blocks, g).mapInPandas(_count_kernel(width, eps), _COUNTS)
               .groupBy("id").agg(F.sum("n").alias("n")))
     flagged = base.join(counts.withColumnRenamed("id", key), key, "left") \
@@ -216,7 +221,7 @@ def dbscan(points: DataFrame, columns: Sequence[str], eps: float, min_samples: i
     if flagged.filter("core").limit(1).count() == 0:
         # No core point: every point is noise, and there is nothing to link.
         return flagged.select(key, F.lit(-1).alias("group_dbscan"), F.col("core").alias("is_core"))
-    blocks2 = _cell_blocks(flagged, columns, eps, g, key, block_rows, extras=["core"])
+    blocks2 = cut_lineage(_cell_blocks(flagged, columns, eps, g, key, block_rows, extras=["core"]))
     links = cut_lineage(_adjacent_pairs(blocks2, g).mapInPandas(_link_kernel(width, eps),
                                                                 _LINKS))
     cores = flagged.filter("core").select(F.col(key).alias("id"))

@@ -1,23 +1,22 @@
 """Exact k nearest neighbours (the point itself included) and the sorted k-distance curve.
 
-Small inputs compare every block pair.  Larger inputs are pruned with a
-grid of side ``s`` on the leading score axes: a query first meets only the
-cells within ``R = 1`` step of its own.  Any point outside that ring differs by
-more than ``R s`` on some gridded axis, hence lies further than ``R s``; so a
-query whose k-th candidate distance is at most ``R s`` is final.  The others
-try again with ``R`` doubled, and the few left when the ring grows too wide
-are compared with every block.  The result is exact in every case.
-
-The NumPy kernel keeps, per query and block pair, only its ``k`` best
-candidates (ties broken by the smaller key), and a window over each query's
-candidates picks the final ``k``.  The curve numbers points by a global order
-through range partitioning and partition offsets, not an unpartitioned window.
+Space is cut into boxes of about equally many points, each time along the axis
+on which the points spread most.  A point first meets the others of its own
+block, which bounds how far its k-th neighbour can be.  It is then sent only to
+the boxes that begin within that distance.  The result is exact at any size.
+
+Boxes with more than ``block_rows`` points are split into blocks by a hash of
+the key, so a dense region becomes many bounded tasks.  The NumPy kernel keeps,
+per point and block, only the ``k`` best candidates (ties broken by the smaller
+key), and a window over each point's candidates picks the final ``k``.  The
+curve numbers points by a global order through range partitioning and partition
+offsets, not an unpartitioned window.
 """
 
 from __future__ import annotations
 
-import itertools
 import math
+from dataclasses import dataclass
 from typing import Iterator, Sequence
 
 import numpy as np
@@ -27,22 +26,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from faresight.operators.distributed import cut_lineage, with_positions
-from faresight.operators.pairwise import (
-    DEFAULT_BLOCK_ROWS,
-    all_pairs,
-    as_matrix,
-    block_count,
-    hashed_block,
-    pack_blocks,
-    pairwise_distances,
-    spread_pairs,
-)
+from faresight.operators.pairwise import as_matrix, pairwise_distances, spread_pairs
+
+BLOCK_ROWS = 1024
+#: About so many points at most tell where to cut; they make at most 2^13 boxes.
+SAMPLED_POINTS = 100_000
+MAX_DEPTH = 13
+#: Boxes that one block's points are sent to at once.
+BOXES_AT_ONCE = 64
 
 _CANDIDATES = T.StructType([
     T.StructField("user_id", T.LongType()),
     T.StructField("neighbor_id", T.LongType()),
     T.StructField("distance", T.DoubleType()),
 ])
+_SEARCHES = ("from_box int, from_sub int, box int, subs int, "
+             "ids array<long>, vecs array<double>, bounds array<double>")
 
 
 def best_k(ids_a: np.ndarray, ids_b: np.ndarray, dist: np.ndarray, k: int) -> pd.DataFrame:
@@ -67,34 +66,74 @@ def best_k(ids_a: np.ndarray, ids_b: np.ndarray, dist: np.ndarray, k: int) -> pd
                          "distance": dist[ia, ib]})
 
 
-def _kernel(width: int, k: int):
+@dataclass(frozen=True)
+class BoxTree:
+    """Cuts as a full binary tree: node ``i`` leads to ``2 i + 1``, or ``2 i + 2`` above its cut."""
+
+    axes: np.ndarray
+    cuts: np.ndarray
+    depth: int
+
+    def box_of(self, x: np.ndarray) -> np.ndarray:
+        at = np.zeros(len(x), dtype=np.int64)
+        for _ in range(self.depth):
+            at = 2 * at + 1 + (x[np.arange(len(x)), self.axes[at]] > self.cuts[at])
+        return at - (2 ** self.depth - 1)
+
+
+def cut_space(sample: np.ndarray, boxes: int) -> BoxTree:
+    """Halves the sample again and again until there are at least ``boxes`` parts."""
+    depth = min(MAX_DEPTH, math.ceil(math.log2(max(1, boxes))))
+    nodes = 2 ** depth - 1
+    axes, cuts = np.zeros(nodes, dtype=np.int64), np.zeros(nodes)
+    parts = {0: sample}
+    for node in range(nodes):
+        part = parts.pop(node)
+        if len(part):
+            axes[node] = np.ptp(part, axis=0).argmax()
+            values = part[:, axes[node]]
+            middle = np.median(values)
+            # Where most values are equal and the largest, the cut goes below them.
+            lower = values[values < middle] if middle == values.max() else []
+            cuts[node] = max(lower) if len(lower) else middle
+        above = part[:, axes[node]] > cuts[node]
+        parts[2 * node + 1], parts[2 * node + 2] = part[~above], part[above]
+    return BoxTree(axes, cuts, depth)
+
+
+def _searches(boxes: list[tuple[int, int, np.ndarray, np.ndarray]], width: int, k: int):
+    """Sends each block's points to the boxes (number, blocks, low and high corner) they may need."""
+    names = [c.split()[0] for c in _SEARCHES.split(", ")]
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = []
             for row in pdf.itertuples(index=False):
-                a, b = as_matrix(row.a_vecs, width), as_matrix(row.b_vecs, width)
-                ids_a = np.asarray(row.a_ids, dtype=np.int64)
-                ids_b = np.asarray(row.b_ids, dtype=np.int64)
-                dist = pairwise_distances(a, b)
-                out.append(best_k(ids_a, ids_b, dist, k))
-                if row.a_block != row.b_block:
-                    out.append(best_k(ids_b, ids_a, dist.T, k))
-            if out:
-                yield pd.concat(out, ignore_index=True)
+                x, ids = as_matrix(row.vecs, width), np.asarray(row.ids, dtype=np.int64)
+                bounds = np.full(len(x), np.inf)
+                if len(x) >= k:
+                    bounds = np.partition(pairwise_distances(x, x), k - 1, axis=1)[:, k - 1]
+                    bounds = bounds * (1 + 1e-9)  # room for rounding
+                for at in range(0, len(boxes), BOXES_AT_ONCE):
+                    out = []
+                    for box, subs, low, high in boxes[at:at + BOXES_AT_ONCE]:
+                        gap = np.maximum(np.maximum(low - x, x - high), 0)
+                        near = np.sqrt((gap * gap).sum(axis=1)) <= bounds
+                        if near.any():
+                            out.append((row.box, row.sub, box, subs, ids[near], x[near].reshape(-1),
+                                        bounds[near]))
+                    yield pd.DataFrame(out, columns=names)
     return run
 
 
-def _one_way_kernel(width: int, k: int):
+def _kernel(width: int, k: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = []
             for row in pdf.itertuples(index=False):
-                a, b = as_matrix(row.a_vecs, width), as_matrix(row.b_vecs, width)
-                dist = pairwise_distances(a, b)
-                out.append(best_k(np.asarray(row.a_ids, dtype=np.int64),
-                                  np.asarray(row.b_ids, dtype=np.int64), dist, k))
-            if out:
-                yield pd.concat(out, ignore_index=True)
+                ids = np.asarray(row.ids, dtype=np.int64)  # ascending
+                dist = pairwise_distances(as_matrix(row.vecs, width), as_matrix(row.b_vecs, width))
+                found = best_k(ids, np.asarray(row.b_ids, dtype=np.int64), dist, k)
+                bounds = np.asarray(row.bounds)[np.searchsorted(ids, found["user_id"])]
+                yield found[found["distance"].to_numpy() <= bounds]
     return run
 
 
@@ -105,101 +144,38 @@ def _top_k(cands: DataFrame, k: int) -> DataFrame:
             .select("user_id", F.col("rank").cast("int").alias("rank"), "neighbor_id", "distance"))
 
 
-def _all_pairs_neighbors(points: DataFrame, columns: Sequence[str], k: int, key: str,
-                         n: int, block_rows: int) -> DataFrame:
-    n_blocks = block_count(n, block_rows)
-    blocks = pack_blocks(points, key, columns, hashed_block(key, n_blocks))
-    cands = all_pairs(blocks, n_blocks).mapInPandas(_kernel(len(columns), k), _CANDIDATES)
-    return _top_k(cands, k)
-
-
-def _cells(df: DataFrame, columns: Sequence[str], side: float) -> DataFrame:
-    return df.withColumn("_cell", F.array(*[F.floor(F.col(c) / F.lit(side)).cast("long")
-                                            for c in columns]))
-
-
-def _cell_blocks(df: DataFrame, key: str, columns: Sequence[str], block_rows: int) -> DataFrame:
-    sizes = df.groupBy("_cell").agg(F.count(F.lit(1)).alias("_size"))
-    salted = df.join(sizes, "_cell").withColumn(
-        "_sub", F.pmod(F.xxhash64(F.col(key), F.lit(31)),
-                       F.ceil(F.col("_size") / F.lit(block_rows))).cast("int"))
-    blocks = pack_blocks(salted, key, columns, F.struct("_cell", "_sub"))
-    return blocks.select(F.col("block._cell").alias("cell"),
-                         F.to_json(F.col("block")).alias("block"), "ids", "vecs")
-
-
-def _ring_pairs(queries: DataFrame, targets: DataFrame, g: int, radius: int) -> DataFrame:
-    offsets = list(itertools.product(range(-radius, radius + 1), repeat=g))
-    offs = F.array(*[F.array(*[F.lit(x).cast("long") for x in o]) for o in offsets])
-    left = queries.select(*[F.col(c).alias(f"a_{c}") for c in queries.columns])
-    left = left.withColumn("_ncell", F.explode(F.transform(
-        offs, lambda o: F.zip_with(F.col("a_cell"), o, lambda c, d: c + d))))
-    right = targets.select(*[F.col(c).alias(f"b_{c}") for c in targets.columns])
-    pairs = left.join(right, F.col("_ncell") == F.col("b_cell")).drop("_ncell")
-    return spread_pairs(pairs, 1)
-
-
-def _grid_side(points: DataFrame, grid_cols: Sequence[str], n: int, per_cell: int) -> float:
-    row = points.agg(*[F.min(c).alias(f"lo{i}") for i, c in enumerate(grid_cols)],
-                     *[F.max(c).alias(f"hi{i}") for i, c in enumerate(grid_cols)]).first()
-    extents = [max(row[f"hi{i}"] - row[f"lo{i}"], 1e-9) for i in range(len(grid_cols))]
-    volume = math.prod(extents)
-    return (volume * per_cell / max(n, 1)) ** (1.0 / len(grid_cols))
-
-
 def nearest_neighbors(points: DataFrame, columns: Sequence[str], k: int = 5,
-                      key: str = "user_id", block_rows: int = DEFAULT_BLOCK_ROWS,
-                      grid_dims: int = 2, max_ring_cells: int = 1024,
-                      all_pairs_up_to: int = 8 * DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """``(user_id, rank, neighbor_id, distance)``: ranks 1..k over all points, self included.
-
-    Up to ``all_pairs_up_to`` points every block pair is compared (a few dozen
-    bounded tasks); beyond that the grid prunes the pairs.
-    """
-    base = cut_lineage(points.select(key, *columns))
-    n = base.count()
-    if n <= max(block_rows, all_pairs_up_to) or n <= k:
-        return _all_pairs_neighbors(base, columns, k, key, n, block_rows)
-    g = min(grid_dims, len(columns))
-    grid_cols = list(columns[:g])
-    side = _grid_side(base, grid_cols, n, max(1, block_rows // 8))
-    celled = cut_lineage(_cells(base, grid_cols, side))
-    targets = cut_lineage(_cell_blocks(celled, key, columns, block_rows))
-    pending = celled
-    found = []
-    radius = 1
+                      key: str = "user_id", block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """``(user_id, rank, neighbor_id, distance)``: ranks 1..k over all points, self included."""
     width = len(columns)
-    while (2 * radius + 1) ** g <= max_ring_cells:
-        queries = _cell_blocks(pending, key, columns, block_rows)
-        cands = _ring_pairs(queries, targets, g, radius).mapInPandas(
-            _one_way_kernel(width, k), _CANDIDATES)
-        top = cut_lineage(_top_k(cands, k))
-        kth = top.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"),
-                                         F.max("distance").alias("_kth"))
-        done = kth.filter((F.col("_n") == F.lit(k)) & (F.col("_kth") <= F.lit(radius * side)))
-        found.append(top.join(done.select("user_id"), "user_id", "left_semi"))
-        pending = cut_lineage(pending.join(done.select(F.col("user_id").alias(key)), key,
-                                           "left_anti"))
-        if pending.limit(1).count() == 0:
-            break
-        radius *= 2
-    else:
-        rest = pending.select(key, *columns)
-        n_blocks = block_count(n, block_rows)
-        qb = pack_blocks(rest, key, columns, hashed_block(key, block_count(rest.count(),
-                                                                           block_rows)))
-        tb = pack_blocks(base, key, columns, hashed_block(key, n_blocks))
-        left = qb.select(*[F.col(c).alias(f"a_{c}") for c in qb.columns]) \
-                 .withColumn("_partner", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-        right = tb.select(*[F.col(c).alias(f"b_{c}") for c in tb.columns])
-        pairs = spread_pairs(left.join(right, F.col("_partner") == F.col("b_block"))
-                             .drop("_partner"), 1)
-        cands = pairs.mapInPandas(_one_way_kernel(width, k), _CANDIDATES)
-        found.append(_top_k(cands, k))
-    out = found[0]
-    for part in found[1:]:
-        out = out.unionByName(part)
-    return out
+    base = cut_lineage(points.select(F.col(key).cast("long").alias("id"), F.array(
+        *[F.col(c).cast("double") for c in columns]).alias("v")))
+    n = base.count()
+    drawn = (F.pmod(F.xxhash64("id", F.lit(31)), F.lit(1_000_000))
+             < F.lit(1_000_000 * SAMPLED_POINTS / max(n, SAMPLED_POINTS)))
+    sample = base.filter(drawn).select("v").toPandas()["v"].tolist()
+    tree = cut_space(np.array(sample, dtype=float).reshape(-1, width), math.ceil(n / block_rows))
+
+    @F.pandas_udf("int")
+    def box_of(v: pd.Series) -> pd.Series:
+        return pd.Series(tree.box_of(np.array(v.tolist(), dtype=float).reshape(-1, width)))
+
+    boxed = cut_lineage(base.withColumn("box", box_of("v")))
+    corners = (boxed.groupBy("box")  # at most 2^MAX_DEPTH rows
+               .agg(F.ceil(F.count(F.lit(1)) / block_rows).cast("int").alias("subs"),
+                    F.array(*[F.min(F.col("v")[i]) for i in range(width)]).alias("low"),
+                    F.array(*[F.max(F.col("v")[i]) for i in range(width)]).alias("high")))
+    boxes = [(r["box"], r["subs"], np.array(r["low"]), np.array(r["high"])) for r in corners.collect()]
+    sub = F.pmod(F.xxhash64("id", F.lit(37)), F.col("subs")).cast("int")
+    blocks = cut_lineage(
+        boxed.join(F.broadcast(corners.select("box", "subs")), "box").groupBy("box", sub.alias("sub"))
+        .agg(F.sort_array(F.collect_list(F.struct("id", "v"))).alias("rows"))
+        .select("box", "sub", F.col("rows.id").alias("ids"), F.flatten("rows.v").alias("vecs")))
+    searches = (blocks.mapInPandas(_searches(boxes, width, k), _SEARCHES)
+                .withColumn("sub", F.explode(F.sequence(F.lit(0), F.col("subs") - 1))))
+    pairs = searches.join(blocks.withColumnsRenamed({"ids": "b_ids", "vecs": "b_vecs"}), ["box", "sub"])
+    spread = spread_pairs(pairs, "from_box", "from_sub", "box", "sub")
+    return _top_k(spread.mapInPandas(_kernel(width, k), _CANDIDATES), k)
 
 
 def k_distance_curve(neighbors: DataFrame, k: int = 5) -> DataFrame:

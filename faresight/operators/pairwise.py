@@ -6,9 +6,9 @@ row holding its keys and a flattened coordinate array.  Work is then done per
 kernel emits only per-point results (sums, top-k candidates, counts), never
 the point pairs themselves, so no shuffle carries pairs.
 
-Which block pairs meet is the caller's choice: every pair once (exact
-silhouette and nearest neighbours need all distances), or only adjacent grid
-cells (DBSCAN, where nothing beyond ``eps`` matters).  A block that would grow
+Which block pairs meet is the caller's choice: every pair once (the exact
+silhouette needs all distances), only adjacent grid cells (DBSCAN, where nothing
+beyond ``eps`` matters), or only boxes within reach (nearest neighbours).  A block that would grow
 past ``block_rows`` is split into salted sub-blocks, so a dense region or a
 group holding a third of all points becomes many bounded tasks.
 """
@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BLOCK_ROWS = 2048
+#: Tasks for block pairs to each shuffle partition; several even out their unequal work.
+TASKS_PER_PARTITION = 4
 
 
 def pairwise_distances(a: np.ndarray, b: np.ndarray, chunk: int = 256) -> np.ndarray:
@@ -78,13 +80,17 @@ def all_pairs(blocks: DataFrame, n_blocks: int) -> DataFrame:
                                                             F.lit(n_blocks - 1))))
     right = blocks.select(*[F.col(c).alias(f"b_{c}") for c in blocks.columns])
     pairs = left.join(right, F.col("_partner") == F.col("b_block")).drop("_partner")
-    return spread_pairs(pairs, n_blocks * (n_blocks + 1) // 2)
+    return spread_pairs(pairs, "a_block", "b_block")
 
 
-def spread_pairs(pairs: DataFrame, n_pairs: int) -> DataFrame:
-    """Spreads block pairs over tasks: the join alone would give block ``b`` all its partners."""
-    base = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return pairs.repartition(max(base, n_pairs), "a_block", "b_block")
+def spread_pairs(pairs: DataFrame, *columns: str) -> DataFrame:
+    """Spreads block pairs over tasks: the join alone would give a block all its partners.
+
+    The number of tasks follows the session's shuffle partitions, not the
+    number of pairs, so it stays the same however many points there are.
+    """
+    partitions = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return pairs.repartition(TASKS_PER_PARTITION * partitions, *columns)
 
 
 def as_matrix(flat, width: int) -> np.ndarray:

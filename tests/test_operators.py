@@ -22,6 +22,7 @@ from faresight.operators import (
     density,
     distributed,
     neighbors,
+    pairwise,
     profiling,
     scaling,
     silhouette,
@@ -254,15 +255,14 @@ def test_nearest_neighbors_many_blocks_match_brute_force(spark):
     assert {(r["user_id"], r["rank"], r["neighbor_id"]) for r in got} == want
 
 
-def test_grid_pruned_neighbors_match_brute_force(spark):
+def test_neighbors_in_dense_and_sparse_regions_match_brute_force(spark):
     rng = np.random.default_rng(4)
     x = np.concatenate([rng.normal(0, 0.2, size=(300, 4)), rng.normal(0, 3.0, size=(300, 4)),
                         [[40.0, 40.0, 0.0, 0.0], [-35.0, 10.0, 5.0, 1.0]]])
     x[10] = x[11]  # a repeated point: distance ties broken by the smaller key
     rows = [(i, *map(float, x[i])) for i in range(len(x))]
     df = spark.createDataFrame(rows, "user_id long, a double, b double, c double, d double")
-    got = neighbors.nearest_neighbors(df, ["a", "b", "c", "d"], k=5, block_rows=40,
-                                      max_ring_cells=81, all_pairs_up_to=0).collect()
+    got = neighbors.nearest_neighbors(df, ["a", "b", "c", "d"], k=5, block_rows=40).collect()
     d = np.sqrt(((x[:, None, :] - x[None, :, :]) ** 2).sum(-1))
     want = {}
     for i in range(len(x)):
@@ -272,6 +272,22 @@ def test_grid_pruned_neighbors_match_brute_force(spark):
     assert {(r["user_id"], r["rank"]): r["neighbor_id"] for r in got} == want
 
 
+def test_neighbors_of_many_equal_points_match_brute_force(spark):
+    x = [5.0] * 70 + [float(i) for i in range(5)] + [9.0] * 3
+    df = _points(spark, x)
+    got = neighbors.nearest_neighbors(df, ["x"], k=4, block_rows=16).collect()
+    want = {(i + 1, r + 1, j + 1) for i in range(len(x)) for r, j in enumerate(
+        sorted(range(len(x)), key=lambda j: (abs(x[i] - x[j]), j))[:4])}
+    assert {(r["user_id"], r["rank"], r["neighbor_id"]) for r in got} == want
+    assert neighbors.nearest_neighbors(df.limit(0), ["x"]).count() == 0
+
+
+def test_tasks_for_block_pairs_do_not_grow_with_the_number_of_points(spark):
+    blocks = spark.createDataFrame([(0, [1], [1.0])], "block int, ids array<long>, vecs array<double>")
+    tasks = {pairwise.all_pairs(blocks, n).rdd.getNumPartitions() for n in (1, 5_000)}
+    assert len(tasks) == 1
+
+
 def _brute_dbscan(x: np.ndarray, ids: np.ndarray, eps: float, min_samples: int):
     d = np.sqrt(((x[:, None, :] - x[None, :, :]) ** 2).sum(-1))
     near = d <= eps
