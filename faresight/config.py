@@ -5,26 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 
-# The model features, in the order the feature table carries them.  The customer
-# key is deliberately not a feature.
-MODEL_FEATURES: tuple[str, ...] = (
-    "num_clicks",
-    "num_sessions",
-    "avg_session_duration",
-    "avg_bags",
-    "age",
-    "gender",
-    "married",
-    "has_children",
-    "home_country",
-    "num_trips",
-    "num_flights",
-    "money_spent_hotel",
-    "time_after_booking",
-    "avg_km_flown",
-    "avg_nights_per_trip",
-)
-
 # Inputs of the weighted value score and their weights.
 VALUE_SCORE_WEIGHTS: tuple[tuple[str, float], ...] = (
     ("money_spent_hotel", 0.4),
@@ -40,14 +20,15 @@ class SegmentationConfig:
 
     ``cutoff`` keeps sessions that start strictly after it; ``more_than`` is the
     number of such sessions a customer must exceed to join the cohort; ``as_of``
-    is the day on which ages are taken.
+    is the day on which ages are taken.  ``features`` names the model features;
+    unset, they are all numeric columns of the feature table but the customer key.
     """
 
     cutoff: str = "2023-01-04 00:00:00"
     as_of: str = "2025-07-10"
     more_than: int = 7
     sparse_percent: float = 5.0
-    features: tuple[str, ...] = MODEL_FEATURES
+    features: tuple[str, ...] | None = None
     pca_components: int = 12
     variance_target: float = 0.95
     k: int = 9

@@ -68,16 +68,3 @@ def kmeans_labels(points: DataFrame, columns: Sequence[str], k: int, seed: int =
     model = min(fits, key=lambda fit: fit.summary.trainingCost)
     assigned = model.transform(vec).select(key, "_cluster")
     return renumber_by_smallest_key(assigned, "_cluster", key, name).select(key, name), model
-
-
-def within_cluster_ss(points: DataFrame, labels: DataFrame, columns: Sequence[str],
-                      label: str = "group_k_means", key: str = "user_id") -> float:
-    """Sum of squared distances of points to their cluster means (two aggregations)."""
-    joined = points.select(key, *columns).join(labels, key)
-    means = joined.groupBy(label).agg(*[F.avg(c).alias(f"_m_{c}") for c in columns])
-    diffs = joined.join(F.broadcast(means), label)
-    sq = None
-    for c in columns:
-        term = F.pow(F.col(c) - F.col(f"_m_{c}"), 2)
-        sq = term if sq is None else sq + term
-    return float(diffs.agg(F.sum(sq)).first()[0] or 0.0)

@@ -101,22 +101,19 @@ def repaired_nights(nights: Column) -> Column:
     return F.when(nights < 0, F.lit(1)).otherwise(nights)
 
 
-def with_trip_details(sessions: DataFrame, flights: DataFrame, hotels: DataFrame,
-                      flight_cols: DataFrame | None = None,
-                      hotel_cols: DataFrame | None = None) -> DataFrame:
+def with_trip_details(sessions: DataFrame, flights: DataFrame, hotels: DataFrame) -> DataFrame:
     """Adds flight and hotel columns to the sessions that name a trip.
 
-    Sessions without a trip skip the joins and are unioned back, so NULL keys
-    never pile up in one join partition.  Each join lands on a key, so no
-    session row is repeated.
+    The joins also compare a hash, which is the session's own where no trip is
+    named, so browsing visits are spread and never pile up in one join
+    partition.  Each join lands on a key, so no session row is repeated.
     """
-    fcols = flight_cols if flight_cols is not None else _flight_columns(flights)
-    hcols = hotel_cols if hotel_cols is not None else _hotel_columns(hotels)
-    with_trip = (sessions.filter(F.col("trip_id").isNotNull())
-                 .join(fcols, "trip_id", "left")
-                 .join(hcols, "trip_id", "left"))
-    without_trip = sessions.filter(F.col("trip_id").isNull())
-    return with_trip.unionByName(without_trip, allowMissingColumns=True)
+    def hashed(details: DataFrame) -> DataFrame:
+        return details.withColumn("_spread", F.xxhash64("trip_id"))
+
+    return (sessions.withColumn("_spread", F.xxhash64(F.coalesce("trip_id", F.col("session_id").cast("string"))))
+            .join(hashed(_flight_columns(flights)), ["trip_id", "_spread"], "left")
+            .join(hashed(_hotel_columns(hotels)), ["trip_id", "_spread"], "left").drop("_spread"))
 
 
 ENRICHED_COLUMNS = (
@@ -196,9 +193,3 @@ def hotel_stays(cohort: DataFrame, hotels: DataFrame) -> DataFrame:
 def repair_nights(hotels: DataFrame) -> DataFrame:
     """The hotels table with negative night counts replaced by 1."""
     return hotels.withColumn("nights", repaired_nights(F.col("nights")))
-
-
-def valid_trips(enriched: DataFrame, cancelled: DataFrame | None = None,
-                null_aware: bool = False) -> DataFrame:
-    """Sessions with a trip that no cohort session cancelled (see ``valid_trip_sessions``)."""
-    return valid_trip_sessions(enriched, cancelled, null_aware)

@@ -48,6 +48,12 @@ def bags_and_nights(trips: DataFrame) -> DataFrame:
                   .alias("avg_nights_per_trip")))
 
 
+def average_bags(cohort: DataFrame, flights: DataFrame) -> DataFrame:
+    """Mean checked bags per customer over sessions that name a trip, cancelled trips included."""
+    return (cohort.select("user_id", "trip_id").join(flights.select("trip_id", "checked_bags"), "trip_id")
+            .groupBy("user_id").agg(F.avg("checked_bags").alias("avg_bags")))
+
+
 def session_metrics(activity: DataFrame, bags: DataFrame) -> DataFrame:
     """Clicks, sessions, mean length and mean bags per active customer."""
     return (activity.join(bags.select("user_id", "avg_bags"), "user_id", "left")
@@ -151,30 +157,6 @@ def attach_nights(metrics: DataFrame, nights: DataFrame) -> DataFrame:
                         F.coalesce(F.col("avg_nights_per_trip").cast("double"), F.lit(0.0))))
 
 
-def _trip_metric(trips_m: DataFrame, *columns: str) -> DataFrame:
-    return trips_m.select("user_id", *columns)
-
-
-def trip_counts(trips_m: DataFrame) -> DataFrame:
-    """``num_trips`` and ``num_flights`` per customer, from the one trip aggregation."""
-    return _trip_metric(trips_m, "num_trips", "num_flights")
-
-
-def hotel_spend(trips_m: DataFrame) -> DataFrame:
-    """``money_spent_hotel`` per customer, from the one trip aggregation."""
-    return _trip_metric(trips_m, "money_spent_hotel")
-
-
-def booking_lead_time(trips_m: DataFrame) -> DataFrame:
-    """``time_after_booking`` per customer, from the one trip aggregation."""
-    return _trip_metric(trips_m, "time_after_booking")
-
-
-def flight_distance(trips_m: DataFrame) -> DataFrame:
-    """``avg_km_flown`` per customer, from the one trip aggregation."""
-    return _trip_metric(trips_m, "avg_km_flown")
-
-
 def average_nights(stays: DataFrame) -> DataFrame:
     """``avg_nights_per_trip`` per customer over hotel stays (may be negative)."""
     return stays.groupBy("user_id").agg(F.avg("stay_nights").alias("avg_nights_per_trip"))

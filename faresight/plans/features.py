@@ -126,14 +126,12 @@ class FeaturePlan:
 
     @cached_property
     def user_nights(self) -> DataFrame:
-        nights = self.bags_nights.select("user_id", "avg_nights_per_trip")
-        return (self.active.select("user_id").join(nights, "user_id", "left")
-                .select("user_id", F.coalesce(F.col("avg_nights_per_trip").cast("double"),
-                                              F.lit(0.0)).alias("avg_nights_per_trip")))
+        stays = cohort.hotel_stays(self.cohort_core, self.tables.hotels)
+        return metrics.attach_nights(self.active.select("user_id"), metrics.average_nights(stays))
 
     @cached_property
     def perks_with_nights(self) -> DataFrame:
-        return self.user_perks.join(self.user_nights, "user_id", "left")
+        return metrics.attach_nights(self.user_perks, self.bags_nights)
 
     @cached_property
     def imputation(self) -> cleaning.Imputation:
@@ -145,6 +143,11 @@ class FeaturePlan:
     def clean_features(self) -> DataFrame:
         return cleaning.encode_flags(self.imputation.frame).select(*CLEAN_COLUMNS)
 
+    @cached_property
+    def feature_names(self) -> list[str]:
+        """The model features: those configured, or every numeric column but the customer key."""
+        return list(self.config.features or cleaning.numeric_features(self.clean_features))
+
 
 CLEAN_COLUMNS = (
     "user_id", "num_clicks", "num_sessions", "avg_session_duration", "avg_bags", "age",
@@ -212,7 +215,9 @@ def hotel_stays(spark: SparkSession, source, config: SegmentationConfig = DEFAUL
 
 def session_metrics(spark: SparkSession, source, config: SegmentationConfig = DEFAULT) -> DataFrame:
     """Clicks, sessions, mean session length and mean bags per active customer."""
-    return plan_for(spark, source, config).session_metrics
+    p = plan_for(spark, source, config)
+    active = p.activity.filter(F.col("session_count") > F.lit(config.more_than))
+    return metrics.session_metrics(active, metrics.average_bags(p.cohort_core, p.tables.flights))
 
 
 def trip_metrics(spark: SparkSession, source, config: SegmentationConfig = DEFAULT) -> DataFrame:
@@ -289,8 +294,8 @@ def cohort_funnel(spark: SparkSession, source, config: SegmentationConfig = DEFA
         F.count_if(is_active).alias("active_users"),
         F.coalesce(F.sum(F.when(is_active, F.col("session_count"))), F.lit(0))
          .alias("cohort_sessions"))
-    cancelled = p.cancelled.agg(F.count(F.lit(1)).alias("cancelled_trips"))
-    valid = p.valid.agg(F.count(F.lit(1)).alias("valid_trip_sessions"),
+    cancelled = cohort.cancelled_trips(p.cohort_core).agg(F.count(F.lit(1)).alias("cancelled_trips"))
+    valid = cohort.valid_trip_sessions(p.cohort_core).agg(F.count(F.lit(1)).alias("valid_trip_sessions"),
                         F.count_distinct("trip_id").alias("valid_trips"))
     row = {}
     for part in (raw, recent, cohort_counts, cancelled, valid):
@@ -321,7 +326,7 @@ def user_ages(spark: SparkSession, source, config: SegmentationConfig = DEFAULT)
 def trip_lead_days(spark: SparkSession, source, config: SegmentationConfig = DEFAULT) -> DataFrame:
     """Whole days, truncated, from each valid booking session's end to departure."""
     p = plan_for(spark, source, config)
-    valid = p.valid.select("session_id", "user_id", "trip_id", "session_end")
+    valid = cohort.valid_trip_sessions(p.cohort_core).select("session_id", "user_id", "trip_id", "session_end")
     flights = p.tables.flights.select("trip_id", "departure_time")
     return (valid.join(flights, "trip_id", "inner")
             .select("session_id", "user_id", "trip_id",
@@ -331,7 +336,7 @@ def trip_lead_days(spark: SparkSession, source, config: SegmentationConfig = DEF
 def trip_distances(spark: SparkSession, source, config: SegmentationConfig = DEFAULT) -> DataFrame:
     """Great-circle km from the home airport to each valid trip's destination."""
     p = plan_for(spark, source, config)
-    valid = p.valid.select("session_id", "user_id", "trip_id")
+    valid = cohort.valid_trip_sessions(p.cohort_core).select("session_id", "user_id", "trip_id")
     flights = p.tables.flights.select("trip_id", "destination_airport_lat",
                                       "destination_airport_lon")
     homes = p.tables.users.select("user_id", "home_airport_lat", "home_airport_lon")

@@ -51,11 +51,11 @@ class ModelPlan:
 
     @cached_property
     def standardized(self) -> DataFrame:
-        return scaling.standardize(self.features, self.config.features)
+        return scaling.standardize(self.features, self.features_plan.feature_names)
 
     @cached_property
     def pca(self) -> reduction.PcaModel:
-        return reduction.fit_pca(self.standardized, self.config.features,
+        return reduction.fit_pca(self.standardized, self.features_plan.feature_names,
                                  self.config.pca_components)
 
     @cached_property
@@ -172,13 +172,20 @@ def cluster_offers(spark: SparkSession, source, config: SegmentationConfig = DEF
 
 
 def silhouette_sweep(spark: SparkSession, source, config: SegmentationConfig = DEFAULT) -> DataFrame:
-    """Mean silhouette of k-means fits for each k of the sweep, from one distance pass."""
+    """Mean silhouette of k-means fits for each k of the sweep, from one distance pass.
+
+    The configured k stands for the clustering that all other jobs use, the best
+    of several starts; every other k is fitted once.
+    """
     m = model_plan(spark, source, config)
     table = m.scores
     names = []
     for k in config.sweep_ks:
-        labels, _ = clustering.kmeans_labels(m.scores, m.score_names, k, config.kmeans_seed,
-                                             config.kmeans_max_iter, name=f"k{k}", layout=False)
+        if k == config.k:
+            labels = m.kmeans.withColumnRenamed("group_k_means", f"k{k}")
+        else:
+            labels, _ = clustering.kmeans_labels(m.scores, m.score_names, k, config.kmeans_seed,
+                                                 config.kmeans_max_iter, name=f"k{k}", layout=False)
         table = table.join(labels, "user_id")
         names.append(f"k{k}")
     table = cut_lineage(table)
@@ -285,7 +292,7 @@ def cluster_group_means(spark: SparkSession, source,
     """Unrounded mean of every model feature (and the simple score) per k-means cluster."""
     m = model_plan(spark, source, config)
     return profiling.group_means(m.with_clusters, "group_k_means",
-                                 list(config.features) + ["value_score"])
+                                 m.features_plan.feature_names + ["value_score"])
 
 
 def cluster_summary(m: ModelPlan) -> DataFrame:

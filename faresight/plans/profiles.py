@@ -24,7 +24,7 @@ def segments_of(plan: FeaturePlan) -> DataFrame:
 
 
 def standardized(plan: FeaturePlan) -> DataFrame:
-    return scaling.standardize(plan.clean_features, plan.config.features)
+    return scaling.standardize(plan.clean_features, plan.feature_names)
 
 
 def min_max_scaled(plan: FeaturePlan) -> DataFrame:
@@ -119,7 +119,8 @@ def segment_group_means(spark: SparkSession, source,
                         config: SegmentationConfig = DEFAULT) -> DataFrame:
     """Unrounded mean of every model feature per booking segment, with member counts."""
     plan = plan_for(spark, source, config)
-    return profiling.group_means(rules.assign_segment(plan.clean_features), "booking_segment", config.features)
+    return profiling.group_means(rules.assign_segment(plan.clean_features), "booking_segment",
+                                 plan.feature_names)
 
 
 def segment_demographics(spark: SparkSession, source,

@@ -5,7 +5,6 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from faresight.config import MODEL_FEATURES
 from faresight.operators import density
 from faresight.plans import models, profiles
 from faresight.plans.features import plan_for
@@ -13,6 +12,25 @@ from faresight.plans.models import ModelPlan
 from tests.helpers import duck_rows
 from faresight.plans import profiles_sql
 
+#: What the numeric columns of the feature table are.
+MODEL_FEATURES = (
+    "num_clicks",
+    "num_sessions",
+    "avg_session_duration",
+    "avg_bags",
+    "age",
+    "gender",
+    "married",
+    "has_children",
+    "home_country",
+    "num_trips",
+    "num_flights",
+    "money_spent_hotel",
+    "time_after_booking",
+    "avg_km_flown",
+    "avg_nights_per_trip",
+)
+
 
 @pytest.fixture(scope="module")
 def plan(spark, sf01) -> ModelPlan:

@@ -32,3 +32,17 @@ def test_user_perks_has_no_python_in_the_hot_path(spark, sf01):
     text = features.user_perks(spark, sf01)._jdf.queryExecution().sparkPlan().toString()
     assert "PythonUDF" not in text and "ArrowEvalPython" not in text
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def _scans(df, table):
+    return sum(leaf.nodeName().startswith("Scan") and f"{table}.parquet" in leaf.toString()
+               for leaf in _leaves(df))
+
+
+def test_session_queries_read_each_table_once_and_only_if_needed(spark, sf01):
+    assert _scans(features.enriched_sessions(spark, sf01), "sessions") == 1
+    assert _scans(features.session_metrics(spark, sf01), "hotels") == 0
+    assert _scans(features.user_nights(spark, sf01), "flights") == 0
+    for job in (features.trip_lead_days, features.trip_distances):
+        assert _scans(job(spark, sf01), "flights") == 1
+        assert _scans(job(spark, sf01), "hotels") == 0
