@@ -29,7 +29,9 @@ _IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _SPELT_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+ ?[\[(]at[\])] ?[A-Za-z0-9-]+(?: ?(?:\.|[\[(]dot[\])]) ?[A-Za-z0-9-]+)+")
-_LOCAL_PHONE = re.compile(r"(?<![0-9+.-])\(?[0-9]{3,5}\)?[ .-][0-9]{3,4}[ .-][0-9]{4}(?![0-9.-])")
+_USUAL_PHONE = re.compile(r"(?<![0-9+.-])(?:\+[0-9]{1,3}[ .-]?)?\(?[0-9]{3,5}\)?[ .-][0-9]{3,4}[ .-][0-9]{4}(?![0-9.-])")
+#: Sixteen digits in fours; finds a card number that other numbers follow or precede.
+_USUAL_CARD = re.compile(r"(?<![0-9])[0-9]{4}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![0-9])")
 
 #: Common top-level domains, first digits of card issuers, and reserved networks.
 _DOMAINS = {"com", "org", "net", "edu", "gov", "info", "io", "de", "fr", "es", "uk", "eu"}
@@ -79,7 +81,7 @@ def certain_spans(text: str) -> list[tuple[str, int, int]]:
 
 def _loose_spans(text: str, certain: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
     found: list[tuple[str, int, int]] = []
-    tries = [("card", _CARD), ("phone", _LOCAL_PHONE)]
+    tries = [("card", _CARD), ("card", _USUAL_CARD), ("phone", _USUAL_PHONE)]
     if "(at" in text or "[at" in text:
         tries.append(("email", _SPELT_EMAIL))
     for kind, pattern in tries:

@@ -27,11 +27,13 @@ def test_personal_data_patterns():
 
 def test_personal_data_learns_from_votes(spark, odd_docs, no_docs):
     sure = [(i, f"mail: user{i}@example.org or call: +1 555 010 {1000 + i}") for i in range(60)]
-    loose = [(900, "mail: someone (at) example (dot) org")]
+    loose = [(900, "mail: someone (at) example (dot) org"),
+             (901, "call: +1 (555) 010-9999 10.20.30.40")]  # the address's digits run on from the phone's
     docs = spark.createDataFrame(sure + loose, "doc_id long, text string")
     spans = {r["key"]: r["spans"] for r in personal_data.personal_spans(docs).collect()}
     assert all(len(spans[i]) == 2 for i in range(60))
     assert all(not s["base"] for s in spans[900])
+    assert [(s["kind"], s["start"], s["end"]) for s in spans[901] if not s["base"]] == [("phone", 6, 23)]
     assert personal_data.personal_spans(odd_docs).count() == odd_docs.count()
     assert personal_data.personal_spans(no_docs).count() == 0
 
