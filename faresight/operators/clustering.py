@@ -68,3 +68,21 @@ def kmeans_labels(points: DataFrame, columns: Sequence[str], k: int, seed: int =
     model = min(fits, key=lambda fit: fit.summary.trainingCost)
     assigned = model.transform(vec).select(key, "_cluster")
     return renumber_by_smallest_key(assigned, "_cluster", key, name).select(key, name), model
+
+
+def with_kmeans(points: DataFrame, columns: Sequence[str], ks: Sequence[int], seed: int = 42,
+                max_iter: int = 300, tol: float = 1e-9) -> DataFrame:
+    """``points`` with a column ``k<k>`` for each of ``ks``: the cluster in a fit with that many.
+
+    One frame takes all predictions, so nothing is joined.  ``points`` should
+    come from ``stable_layout``.  Cluster numbers carry no order.
+    """
+    vec = with_vector(points, columns).persist()
+    table = vec
+    for k in ks:
+        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features",
+                       predictionCol=f"k{k}").fit(vec)
+        table = model.transform(table)
+    table = cut_lineage(table.drop("features"))
+    vec.unpersist()
+    return table

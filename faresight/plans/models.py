@@ -178,17 +178,13 @@ def silhouette_sweep(spark: SparkSession, source, config: SegmentationConfig = D
     of several starts; every other k is fitted once.
     """
     m = model_plan(spark, source, config)
-    table = m.scores
-    names = []
-    for k in config.sweep_ks:
-        if k == config.k:
-            labels = m.kmeans.withColumnRenamed("group_k_means", f"k{k}")
-        else:
-            labels, _ = clustering.kmeans_labels(m.scores, m.score_names, k, config.kmeans_seed,
-                                                 config.kmeans_max_iter, name=f"k{k}", layout=False)
-        table = table.join(labels, "user_id")
-        names.append(f"k{k}")
-    table = cut_lineage(table)
+    others = [k for k in config.sweep_ks if k != config.k]
+    table = clustering.with_kmeans(m.scores, m.score_names, others, config.kmeans_seed,
+                                   config.kmeans_max_iter)
+    if config.k in config.sweep_ks:
+        table = cut_lineage(table.join(m.kmeans.withColumnRenamed("group_k_means", f"k{config.k}"),
+                                       "user_id"))
+    names = [f"k{k}" for k in config.sweep_ks]
     scored = silhouette.silhouette(table, m.score_names, names)
     return scored.select(F.substring("labeling", 2, 9).cast("int").alias("k"), "silhouette",
                          "users", "clusters")
