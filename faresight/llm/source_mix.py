@@ -32,15 +32,12 @@ SLOT_BITS = 48
 class MixSettings:
     """``weights`` repeat over the sources in order of their names, a missing name last.
 
-    No source is used more than ``max_passes`` times.  ``group_rows`` and
-    ``group_slots`` bound how many rows are numbered in one window.
+    No source is used more than ``max_passes`` times.
     """
 
     weights: Sequence[int] = (1, 2, 3)
     max_passes: int = 3
     block_words: int = 256
-    group_rows: int = 50_000
-    group_slots: int = 65_536
     seed: int = 42
 
 
@@ -83,9 +80,13 @@ def source_targets(sized: DataFrame, settings: MixSettings = MixSettings()) -> D
             .select("source_no", "source", "source_size", "target", "low", "high"))
 
 
-def slot_schedule(sources: DataFrame, slots: int, settings: MixSettings = MixSettings()) -> DataFrame:
-    """``(slot, source_no, block)``: the source of each slot and its rank among that source's slots."""
+def slot_schedule(sources: DataFrame, slots: int) -> DataFrame:
+    """``(slot, source_no, block)``: the source of each slot and its rank among that source's slots.
+
+    Slots are ranked within parts of about as many slots as there are parts.
+    """
     spark = sources.sparkSession
+    part_slots = max(1, math.isqrt(slots))
     cells = 1 << max(2, math.ceil(math.log2(sources.count() + 1)) + 1)
     point = (F.conv(F.reverse(F.lpad(F.bin("id"), SLOT_BITS, "0")), 2, 10).cast("double")
              / F.lit(float(1 << SLOT_BITS)))
@@ -98,7 +99,7 @@ def slot_schedule(sources: DataFrame, slots: int, settings: MixSettings = MixSet
                      F.least(F.floor(F.col("high") * cells), F.lit(cells - 1)))).alias("cell")))
     drawn = (points.join(stretches, "cell").filter("low <= point and point < high")
              .select(F.col("id").alias("slot"), "source_no",
-                     F.floor(F.col("id") / settings.group_slots).alias("part")))
+                     F.floor(F.col("id") / part_slots).alias("part")))
     before = (Window.partitionBy("source_no").orderBy("part")
               .rowsBetween(Window.unboundedPreceding, -1))
     parts = (drawn.groupBy("source_no", "part").agg(F.count(F.lit(1)).alias("n"))
@@ -112,10 +113,11 @@ def document_positions(sized: DataFrame, sources: DataFrame,
                        settings: MixSettings = MixSettings()) -> DataFrame:
     """``sized`` with its source's columns and ``start``, the document's place in its source's stream.
 
-    The order is by a hash of the key.  Hash groups of bounded size are summed
-    first, so the largest source is numbered by many tasks.
+    The order is by a hash of the key.  Hash groups are summed first, so the
+    largest source is numbered by many tasks.  There are as many groups as each
+    has rows, so neither they nor their sums make a long window.
     """
-    groups = max(1, math.ceil(sized.count() / settings.group_rows))
+    groups = max(1, math.isqrt(sized.count()))
     drawn = F.xxhash64(F.lit(settings.seed), "key", "content")
     rows = (sized.withColumnRenamed("source", "_source")
             .join(sources, F.col("_source").eqNullSafe(F.col("source"))).drop("_source")
@@ -162,7 +164,7 @@ def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str =
               .select("source_no", "block", "start", "key", "content",
                       (taken_from - F.col("begin")).alias("from_word"),
                       (F.least(F.col("end"), (F.col("block") + 1) * block) - taken_from).alias("words")))
-    schedule = slot_schedule(sources, slots, settings)
+    schedule = slot_schedule(sources, slots)
     by_slot = saved(pieces.join(schedule, ["source_no", "block"], "left")
                     .withColumn("slot", F.coalesce("slot", F.lit(slots) + F.col("block"))), "mix")
     taken = (by_slot.groupBy("source_no", "start")

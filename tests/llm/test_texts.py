@@ -103,7 +103,7 @@ def test_sequence_files_return_what_was_written(spark, odd_rows, odd_docs, no_do
 def test_mix_meets_targets(spark, odd_docs, no_docs):
     rows = [(i, prose(i, 50 + i % 90), f"s{min(i % 17, 6)}") for i in range(700)] + [(900, "tiny text", "t")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
-    settings = source_mix.MixSettings(block_words=64, group_rows=100, group_slots=100)
+    settings = source_mix.MixSettings(block_words=64)
     by_document, by_slot = source_mix.mix(docs, settings=settings)
     mixed = by_document.toPandas()
     assert len(mixed) == len(rows) and (mixed["taken"] <= 3 * mixed["size"]).all()
