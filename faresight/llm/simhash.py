@@ -173,7 +173,9 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     groups = connected_components(linked, links).withColumnRenamed("id", "print")
     placed = (prints.join(groups, "print", "left")
               .select("print", F.coalesce("component", "print").alias("group_print"), "first_key"))
-    firsts = placed.groupBy("group_print").agg(F.min("first_key").alias("component_id"))
+    # Written first: Spark can split a large group in a join of tables, not in one with an aggregation.
+    placed = saved(placed, "placed")
+    firsts = saved(placed.groupBy("group_print").agg(F.min("first_key").alias("component_id")), "firsts")
     labels = saved(placed.drop("first_key").join(firsts, "group_print"), "groups")
     return (rows.join(labels, "print", "left")
             .select(F.col("key").alias(key), "print", "group_print", "component_id"))
