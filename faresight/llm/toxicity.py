@@ -136,12 +136,13 @@ def _terms_of(word: str) -> list[str]:
 
 
 def learn_terms(labelled: DataFrame, most: int = 5000, purity: float = 0.95, support: float = 0.01) -> list[str]:
-    """Up to ``most`` terms of ``text`` that mark rows with ``toxic`` 1, the commonest first.
+    """Terms of ``text`` that mark rows with ``toxic`` 1, chosen from the ``most`` with most surroundings.
 
     A term must occur in a share ``support`` of the toxic texts (and in five), and
     ``purity`` of the texts with it must be toxic after weighing both labels
     equally.  It must also stand between as many different pairs of words, as
-    near copies of one toxic text would make all of its words look toxic.
+    near copies of one toxic text would make all of its words look toxic.  For
+    the same reason terms are ranked by these pairs and not by their texts.
     Beginnings of four to eight letters count as terms; of terms that begin
     alike, the longest that nearly as many toxic texts have is taken.
     """
@@ -157,7 +158,7 @@ def learn_terms(labelled: DataFrame, most: int = 5000, purity: float = 0.95, sup
         for batch in batches:
             words = [w for text in batch["text"] for w in ["", *WORD.findall((text or "").lower()), ""]]
             yield pd.DataFrame({(t, f"{a} {b}") for a, w, b in zip(words, words[1:], words[2:])
-                                for t in _terms_of(w) if t in pure}, columns=["term", "around"])
+                                for t in _terms_of(w)}, columns=["term", "around"])
 
     texts = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     if not texts.get(1) or not texts.get(0):
@@ -165,15 +166,14 @@ def learn_terms(labelled: DataFrame, most: int = 5000, purity: float = 0.95, sup
     least = max(5, support * texts[1])
     toxic = F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0))
     share = F.col("yes") / texts[1]
+    varied = (labelled.filter("toxic = 1").select("text").mapInPandas(surroundings, "term string, around string")
+              .distinct().groupBy("term").agg(F.count(F.lit(1)).alias("pairs")).filter(F.col("pairs") >= least))
     rows = (labelled.select("text", "toxic").mapInPandas(count, "term string, toxic int, n long")
             .groupBy("term").agg(toxic.alias("yes"), (F.sum("n") - toxic).alias("no"))
             .filter((F.col("yes") >= least) & (share / (share + (F.col("no") + 1) / texts[0]) >= purity))
-            .orderBy(F.desc("yes"), F.length("term"), "term").limit(most).collect())
-    pure = {r["term"] for r in rows}
-    varied = (labelled.filter("toxic = 1").select("text").mapInPandas(surroundings, "term string, around string")
-              .distinct().groupBy("term").count().filter(F.col("count") >= least).collect())
+            .join(varied, "term").orderBy(F.desc("pairs"), F.length("term"), "term").limit(most).collect())
     texts_with = {r["term"]: r["yes"] for r in rows}
-    left = sorted((r["term"] for r in varied), key=lambda t: (len(t), t))
+    left = sorted(texts_with, key=lambda t: (len(t), t))
     chosen = []
     while left:
         short = left[0]

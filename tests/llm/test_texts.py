@@ -126,6 +126,16 @@ def test_term_automaton_allows_one_edit():
     assert {w: automaton.match(w) for w in cases} == cases
 
 
+def test_copies_of_a_long_text_leave_room_for_terms(spark):
+    rng = random.Random(8)
+    long_text = " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(1200))
+    rows = [(long_text, 1)] * 60  # invented texts; the marked word only stands for abuse here
+    rows += [(f"{prose(i, 20)} scoundrel {prose(i + 500, 20)}", 1) for i in range(40)]
+    rows += [(prose(i, 40), 0) for i in range(1000, 1200)]
+    terms = toxicity.learn_terms(spark.createDataFrame(rows, "text string, toxic int"))
+    assert terms == ["scoundrel$"]
+
+
 def test_toxicity_on_held_out_texts(spark, odd_docs, no_docs):
     rng = random.Random(6)
     rows = []
