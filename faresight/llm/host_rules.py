@@ -28,9 +28,10 @@ class QualityLimits:
 
     Shares are of a document's words, except ``dup_lines`` (of its lines).
     A host is watched when its shrunk rate of rule breaks exceeds
-    ``watch_rate``; its documents may then reach only ``watch_severity``.  It is
-    blocked, with all its documents, when even the low end of its rate exceeds
-    ``block_rate``.
+    ``watch_rate``; its documents may then reach only ``watch_severity``.  The
+    verdict is block when even the low end of its rate exceeds ``block_rate``.
+    That tells that nearly all of the host is junk; its clean documents still
+    pass, under the same limit as those of a watched host.
     """
 
     min_words: int = 50
@@ -135,8 +136,7 @@ def host_verdicts(measured: DataFrame, host: str, s: str,
 def judge(measured: DataFrame, hosts: DataFrame, host: str, s: str,
           limits: QualityLimits = QualityLimits()) -> DataFrame:
     """Adds ``base_failed``, ``kept``, ``host_rate`` and ``host_verdict`` to measured documents."""
-    allowed = (F.when(F.col("verdict") == "block", F.lit(-1.0))
-               .when(F.col("verdict") == "watch", F.lit(limits.watch_severity)).otherwise(F.lit(1.0)))
+    allowed = F.when(F.col("verdict") == "pass", F.lit(1.0)).otherwise(F.lit(limits.watch_severity))
     narrow = hosts.select(F.col("host").alias("_host"), F.col("rate").alias("host_rate"),
                           F.col("verdict").alias("host_verdict"), allowed.alias("_allowed"))
     failed = base_failed(s, limits)

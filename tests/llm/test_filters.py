@@ -24,7 +24,7 @@ def test_hosts_full_of_junk_are_judged_strictly(spark):
             + [(200, prose(99, 100), "bad")])
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     kept = {r["doc_id"] for r in host_rules.passing_documents(docs).collect()}
-    assert kept == set(range(40))  # the one plain text of the blocked host goes, too
+    assert kept == {*range(40), 200}  # the one plain text of the blocked host stays
 
 
 def test_quality_keeps_columns_and_odd_rows_do_no_harm(odd_docs, no_docs):
