@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from faresight.llm import (benchmark_overlap, credentials, host_rules, personal_data, sequence_files,
                            simhash, source_mix, spans, storage, token_transducer, url_cascade)
+from faresight.llm.main_text import extracted_text
 from faresight.llm.toxicity import labelled_texts, toxicity_scores
 
 #: Host and path rules for crawled pages.
@@ -121,3 +122,9 @@ def toxicity(spark: SparkSession, folder: str) -> DataFrame:
     score = toxicity_scores(labelled_texts(docs, labels), F.col("text"))
     return (docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), score.alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, without menus, adverts and other surroundings."""
+    return (table(spark, folder, "pages").select("page_id", "url", extracted_text(F.col("html")).alias("text"))
+            .withColumn("n_chars", F.length("text").cast("long")))
