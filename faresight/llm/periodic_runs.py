@@ -194,7 +194,8 @@ def _runs_of(texts: pd.Series) -> pd.DataFrame:
         if size >= WORDS_AT_ONCE:
             rows += _analyse(batch)
             batch, size = [], 0
-    rows += _analyse(batch)
+    if batch:
+        rows += _analyse(batch)
     return pd.DataFrame(rows, columns=["n_words", "starts", "lengths", "periods", "collapsed"])
 
 

@@ -2,6 +2,7 @@
 
 import random
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from faresight.llm import periodic_runs
@@ -59,6 +60,13 @@ def test_texts_of_a_batch_stay_apart():
     assert [len(row[1]) for row in alone] == [0, 0, 1]
 
 
+def test_batches_end_with_any_text():
+    long = "one two three four " * (periodic_runs.WORDS_AT_ONCE // 3)
+    for texts in ([long], [long, None], ["", long], []):
+        found = periodic_runs._runs_of(pd.Series(texts, dtype=object))
+        assert found["collapsed"].tolist() == ["one two three four" if t else "" for t in texts]
+
+
 def test_odd_documents(odd_docs, no_docs):
     found = odd_docs.select("doc_id", "text", periodic_runs.periodic_runs(F.col("text")).alias("r")).collect()
     assert len(found) == odd_docs.count()
