@@ -33,8 +33,14 @@ _SYMBOLS = str.maketrans(
     {**{c: "0" for c in "0123456789"}, **{c: "a" for c in "abcdef"},
      **{c: "z" for c in "ghijklmnopqrstuvwxyz"}, **{c: "A" for c in "ABCDEF"},
      **{c: "Z" for c in "GHIJKLMNOPQRSTUVWXYZ"}, **{c: "/" for c in "+/_.=-"}})
+SYMBOLS = "0azAZ/"
 END = "$"
-ALPHABET = 7
+ALPHABET = len(SYMBOLS + END)
+
+
+def as_format(token: str) -> str:
+    """The kind of each character of a token."""
+    return token.translate(_SYMBOLS)
 
 
 def certain_spans(text: str) -> list[tuple[str, int, int, str]]:
@@ -53,10 +59,10 @@ def candidate_spans(text: Column) -> Column:
         out = []
         for t in texts:
             spans = certain_spans(t or "")
-            rows = [{"kind": k, "start": a, "end": b, "base": True, "pattern": s.translate(_SYMBOLS)}
+            rows = [{"kind": k, "start": a, "end": b, "base": True, "pattern": as_format(s)}
                     for k, a, b, s in spans]
             for m in _TOKEN.finditer(t or ""):
-                form = m[0].translate(_SYMBOLS)
+                form = as_format(m[0])
                 if "0" in form and form.strip("0/") and free_of(spans, *m.span()):
                     rows.append({"kind": "format", "start": m.start(), "end": m.end(), "base": False,
                                  "pattern": form})
@@ -68,12 +74,12 @@ def candidate_spans(text: Column) -> Column:
 class FormatAutomaton:
     """A probabilistic automaton: for each state, ``{symbol: [count, next state]}``."""
 
-    def __init__(self, formats: list[tuple[str, int]], depth: int = 24, doubt: float = 0.05):
-        """``formats`` with their counts; symbols after ``depth`` are left out of the tree."""
+    def __init__(self, formats: list[tuple[str, int]], doubt: float = 0.05):
+        """``formats`` with their counts; each is learned from its first symbol to its end."""
         self.edges: list[dict[str, list[int]]] = [{}]
         for form, n in formats:
             at = 0
-            for symbol in [*form[:depth], *([END] if len(form) <= depth else [])]:
+            for symbol in form + END:
                 if symbol not in self.edges[at]:
                     self.edges.append({})
                     self.edges[at][symbol] = [0, len(self.edges) - 1]
@@ -132,20 +138,23 @@ class FormatAutomaton:
                 kept.append(state)
 
     def log_likelihood(self, form: str) -> float:
-        """Mean log-likelihood of a format's symbols; unseen symbols count as half a sighting."""
+        """Mean log-likelihood of a format's symbols and its end.
+
+        Unseen symbols count as half a sighting; after one, all symbols are equally likely.
+        """
         at, total = 0, 0.0
-        for symbol in form:
-            edges = self.edges[at]
-            n, to = edges.get(symbol, (0, 0))
-            total += math.log((n + 0.5) / (self._total(at) + 0.5 * ALPHABET))
+        for symbol in form + END:
+            edges = self.edges[at] if at is not None else {}
+            n, to = edges.get(symbol, (0, None))
+            total += math.log((n + 0.5) / (sum(e[0] for e in edges.values()) + 0.5 * ALPHABET))
             at = to
-        return total / max(1, len(form))
+        return total / (len(form) + 1)
 
 
 def learn_formats(credentials: list[tuple[str, int]], ordinary: dict[str, int]):
     """``(score, threshold)``: nine of ten labelled credentials score above the threshold.
 
-    ``ordinary`` has symbol counts of tokens that are no certain credentials.
+    ``ordinary`` has symbol counts, ends included, of tokens that are no certain credentials.
     A score is the gain in mean log-likelihood over them; it must be positive.
     """
     automaton = FormatAutomaton(credentials)
@@ -154,7 +163,7 @@ def learn_formats(credentials: list[tuple[str, int]], ordinary: dict[str, int]):
                          {s: math.log((n + 1) / total) for s, n in ordinary.items()})
 
     def score(form: str) -> float:
-        return automaton.log_likelihood(form) - sum(chance[s] for s in form) / max(1, len(form))
+        return automaton.log_likelihood(form) - sum(chance[s] for s in form + END) / (len(form) + 1)
 
     known = sorted((score(form), n) for form, n in credentials)
     below, limit = sum(n for _, n in known) / 10, 0.0
@@ -167,22 +176,24 @@ def learn_formats(credentials: list[tuple[str, int]], ordinary: dict[str, int]):
 
 
 def secret_spans(docs: DataFrame, key: str = "doc_id", text: str = "text",
-                 labelled: int = 2000) -> DataFrame:
+                 labelled: int = 2000, longest: int = 1000) -> DataFrame:
     """``(key, spans)`` for every row: certain secrets, and tokens in a learned credential format.
 
-    The automaton learns from at most ``labelled`` distinct formats, drawn by
-    hash; all tokens are scored.  Without a certain secret nothing is learned
-    and nothing added.  A missing text has no spans.
+    The automaton learns from at most ``labelled`` distinct formats of up to
+    ``longest`` symbols, drawn by hash; all tokens are scored whole.  Without a
+    certain secret nothing is learned and nothing added.  A missing text has no
+    spans.  Repeated rows stay, each with its own spans.
     """
     found = saved(docs.select(F.col(key).alias("key"), candidate_spans(F.col(text)).alias("spans")), "secrets")
+    certain = F.filter("spans", lambda s: s["base"])
     each = found.select(F.explode("spans").alias("s")).select("s.*")
-    known = [tuple(r) for r in each.filter("base").groupBy("pattern").count()
-             .orderBy(F.xxhash64("pattern"), "pattern").limit(labelled).collect()]
+    known = [tuple(r) for r in each.filter(F.col("base") & (F.length("pattern") <= longest))
+             .groupBy("pattern").count().orderBy(F.xxhash64("pattern"), "pattern").limit(labelled).collect()]
     if not known:
-        return found
-    symbols = (each.filter("not base").select(F.explode(F.split("pattern", "")).alias("symbol"))
-               .groupBy("symbol").count().collect())
-    score, limit = learn_formats(known, {r["symbol"]: r["count"] for r in symbols})
+        return found.withColumn("spans", certain)
+    counted = each.filter("not base").agg(F.count(F.lit(1)).alias(END), *[
+        F.sum(F.length("pattern") - F.length(F.translate("pattern", c, ""))).alias(f"in {c}") for c in SYMBOLS]).first()
+    score, limit = learn_formats(known, {END: counted[END]} | {c: counted[f"in {c}"] or 0 for c in SYMBOLS})
 
     @F.pandas_udf("array<boolean>")
     def likely(patterns: pd.Series) -> pd.Series:
@@ -191,5 +202,5 @@ def secret_spans(docs: DataFrame, key: str = "doc_id", text: str = "text",
     extra = F.filter("spans", lambda s: ~s["base"])
     judged = F.arrays_zip(extra.alias("span"), likely(F.transform(extra, lambda s: s["pattern"])).alias("ok"))
     return (found.withColumn("judged", judged).select("key", F.concat(
-        F.filter("spans", lambda s: s["base"]),
+        certain,
         F.transform(F.filter("judged", lambda j: j["ok"]), lambda j: j["span"])).alias("spans")))

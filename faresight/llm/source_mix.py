@@ -74,7 +74,8 @@ def source_targets(sized: DataFrame, settings: MixSettings = MixSettings()) -> D
     target = F.when(F.col("full"), F.col("most")).otherwise(
         F.col("weight") * (F.col("words") - taken) / open_weight)
     placed = limited.withColumn("target", target)
-    high = F.sum("target").over(Window.orderBy("source_no")) / F.sum("target").over(every)
+    # Without any words all targets are 0 and no source owns a stretch.
+    high = F.try_divide(F.sum("target").over(Window.orderBy("source_no")), F.sum("target").over(every))
     return (placed.withColumn("high", F.coalesce(high, F.lit(0.0)))
             .withColumn("low", F.coalesce(F.lag("high").over(Window.orderBy("source_no")), F.lit(0.0)))
             .select("source_no", "source", "source_size", "target", "low", "high"))

@@ -54,8 +54,23 @@ def test_automaton_tells_formats_apart():
     assert min(likely) > automaton.log_likelihood("zzzz0zz0zzzzzzzz0zzz")
 
 
+def test_all_of_a_format_is_learned():
+    rng = random.Random(2)
+    start = ["".join(rng.choice("0123456789") for _ in range(30)) for _ in range(200)]
+    automaton = credentials.FormatAutomaton([(credentials.as_format(k + "ABCDEFGH"), 1) for k in start])
+    whole, tail, cut = (automaton.log_likelihood(credentials.as_format("7" * 30 + end))
+                        for end in ("BADCAFEG", "7" * 8, "BAD"))
+    assert whole > tail and whole > cut
+
+
+def test_without_certain_secrets_nothing_is_added(spark):
+    docs = spark.createDataFrame([(1, "see /static/chunk-20240101-main for more"), (2, None)], "doc_id int, text string")
+    assert [r["spans"] for r in credentials.secret_spans(docs).collect()] == [[], []]
+
+
 def test_secrets_of_odd_documents(odd_docs, no_docs):
-    assert credentials.secret_spans(odd_docs).count() == odd_docs.count()
+    found = credentials.secret_spans(odd_docs).collect()
+    assert len(found) == odd_docs.count() and not any(r["spans"] for r in found)
     assert credentials.secret_spans(no_docs).count() == 0
 
 
@@ -119,6 +134,13 @@ def test_mix_meets_targets(spark, odd_docs, no_docs):
     assert source_mix.mix(no_docs)[0].count() == 0
 
 
+def test_mix_without_words_takes_nothing(spark):
+    docs = spark.createDataFrame([(1, None, "a"), (2, "", "b"), (3, " ", None)], "doc_id long, text string, source string")
+    by_document, by_slot = source_mix.mix(docs)
+    assert [(r["size"], r["target"], r["taken"]) for r in by_document.collect()] == [(0, 0, 0)] * 3
+    assert by_slot.count() == source_mix.mixed_documents(docs).count() == 0
+
+
 def test_term_automaton_allows_one_edit():
     automaton = toxicity.TermAutomaton(["scoundrel$", "rotte", "vile$"])
     cases = {"scoundrel": 2, "scoundrels": 1, "scondrel": 1, "scoumdrel": 1, "scomdrel": 0, "rotten": 2,
