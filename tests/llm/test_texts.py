@@ -58,9 +58,9 @@ def test_all_of_a_format_is_learned():
     rng = random.Random(2)
     start = ["".join(rng.choice("0123456789") for _ in range(30)) for _ in range(200)]
     automaton = credentials.FormatAutomaton([(credentials.as_format(k + "ABCDEFGH"), 1) for k in start])
-    whole, tail, cut = (automaton.log_likelihood(credentials.as_format("7" * 30 + end))
-                        for end in ("BADCAFEG", "7" * 8, "BAD"))
-    assert whole > tail and whole > cut
+    whole, longer, other = (automaton.log_likelihood(credentials.as_format("7" * 30 + end))
+                            for end in ("ABCDEFGH", "7" * 8, "abcdefgh"))
+    assert whole > longer and whole > other + 0.5
 
 
 def test_without_certain_secrets_nothing_is_added(spark):
