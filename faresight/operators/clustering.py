@@ -1,88 +1,182 @@
-"""k-means on score columns, with clusters renumbered by their smallest member key.
+"""k-means on score columns, with clusters numbered by their smallest member key.
 
-Fitting uses MLlib's distributed k-means (k-means|| seeding, Lloyd iterations).
-Seeding samples per partition, so the input is first laid out deterministically:
-hash-partitioned on the key to a fixed count, sorted within partitions, and
-checkpointed.  The same table then yields the same clusters on every run.
+Many fits, for several k and several random starts each, run side by side.  First
+each start is fitted on a bounded sample, one task per start.  Then the centres
+of all fits move together: one pass over the table adds up every fit's clusters,
+and only these sums (one row per cluster) reach the driver.  Passes go on until no
+centre moves.  As the sample has done most of the way, a few passes do.
+
+The sample is drawn by a hash of the key and centres are rounded after each pass,
+so the same table gives the same clusters on every run and any cluster.
 """
 
 from __future__ import annotations
 
-from typing import Sequence
+from dataclasses import dataclass
+from typing import Iterator, Mapping, Sequence
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faresight.operators.distributed import cut_lineage
 
+#: Points that the starts are fitted on.
+SAMPLED_POINTS = 10_000
+#: Points whose distances to all centres are held at once.
+SLICE_ROWS = 2048
 
-def stable_layout(points: DataFrame, key: str = "user_id", parts: int = 32) -> DataFrame:
-    """Hash-partitions on ``key``, sorts within partitions and checkpoints.
 
-    Seeding depends on the layout, so ``parts`` is a parameter, not a session setting.
-    """
+def stable_layout(points: DataFrame, key: str = "user_id", parts: int = 32) -> DataFrame:
+    """Hash-partitions on ``key``, sorts within partitions and checkpoints."""
     return cut_lineage(points.repartition(parts, key).sortWithinPartitions(key))
 
 
-def with_vector(points: DataFrame, columns: Sequence[str], name: str = "features") -> DataFrame:
-    """Adds an MLlib vector column built from the given double columns."""
-    return points.withColumn(name, array_to_vector(F.array(*[F.col(c).cast("double")
-                                                             for c in columns])))
+@dataclass(frozen=True)
+class KMeansFit:
+    """``centres[i]`` belongs to cluster ``numbers[i]``; ``cost`` is the sum of squared distances."""
 
+    centres: np.ndarray
+    numbers: np.ndarray
+    cost: float
 
-def renumber_by_smallest_key(labelled: DataFrame, label: str, key: str = "user_id",
-                             name: str | None = None) -> DataFrame:
-    """Replaces arbitrary cluster ids with 0, 1, ... ordered by each cluster's smallest key.
+    def label(self, points: np.ndarray) -> np.ndarray:
+        return self.numbers[squared_distances(points, self.centres).argmin(axis=1)]
 
-    The lookup has one row per cluster (at most k), so it is broadcast.
-    """
-    name = name or label
-    firsts = labelled.groupBy(label).agg(F.min(key).alias("_first")).collect()
-    order = sorted(firsts, key=lambda r: r["_first"])
-    pairs = []
-    for new_id, row in enumerate(order):
-        pairs += [F.lit(row[label]), F.lit(new_id)]
-    mapping = F.create_map(*pairs) if pairs else F.create_map()
-    return labelled.withColumn(name, F.element_at(mapping, F.col(label)).cast("int"))
-
-
-def kmeans_labels(points: DataFrame, columns: Sequence[str], k: int, seed: int = 42,
-                  max_iter: int = 300, tol: float = 1e-9, key: str = "user_id",
-                  name: str = "group_k_means", layout: bool = True, starts: int = 1):
-    """Fits k-means on ``columns`` and returns ``(labels, model)``.
-
-    ``labels`` is ``(key, name)`` with clusters numbered by smallest member key.
-    The small ``tol`` makes Lloyd iterations run until centres stop moving, so
-    each centre is the mean of its members and every point is nearest its own.
-    Of ``starts`` fits with successive seeds, the one with the smallest sum of
-    squared distances counts.
+    def by_number(self) -> np.ndarray:
+        """The centres in the order of their clusters' numbers."""
+        return self.centres[np.argsort(self.numbers)]
+
+
+def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Each is computed alike wherever its point stands, so ties stay ties."""
+    total = np.zeros((len(points), len(centres)))
+    for p, c in zip(points.T, centres.T):
+        total += (p[:, None] - c) ** 2
+    return total
+
+
+def _spread_centres(points: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    """Up to ``k`` distinct points, drawn in proportion to their squared distance from those before.
+
+    Of a few draws, the one that leaves the smallest sum of distances counts.
     """
-    data = stable_layout(points.select(key, *columns), key) if layout else points
-    vec = with_vector(data, columns)
-    vec = vec.persist()
-    fits = [KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=tol, featuresCol="features",
-                   predictionCol="_cluster").fit(vec) for i in range(starts)]
-    vec.unpersist()
-    model = min(fits, key=lambda fit: fit.summary.trainingCost)
-    assigned = model.transform(vec).select(key, "_cluster")
-    return renumber_by_smallest_key(assigned, "_cluster", key, name).select(key, name), model
-
-
-def with_kmeans(points: DataFrame, columns: Sequence[str], ks: Sequence[int], seed: int = 42,
-                max_iter: int = 300, tol: float = 1e-9) -> DataFrame:
-    """``points`` with a column ``k<k>`` for each of ``ks``: the cluster in a fit with that many.
-
-    One frame takes all predictions, so nothing is joined.  ``points`` should
-    come from ``stable_layout``.  Cluster numbers carry no order.
+    centres = points[[rng.integers(len(points))]]
+    nearest = squared_distances(points, centres)[:, 0]
+    while len(centres) < k and nearest.sum() > 0:
+        drawn = rng.choice(len(points), size=2 + int(np.log(k)), p=nearest / nearest.sum())
+        left = np.minimum(nearest[:, None], squared_distances(points, points[drawn]))
+        best = left.sum(axis=0).argmin()
+        centres, nearest = np.vstack([centres, points[drawn[best]]]), left[:, best]
+    return centres
+
+
+def _fit_sample(points: np.ndarray, k: int, seed: int, max_iter: int) -> np.ndarray:
+    centres = _spread_centres(points, k, np.random.default_rng(seed))
+    for _ in range(max_iter):
+        own = squared_distances(points, centres).argmin(axis=1)
+        members = np.eye(len(centres))[own]
+        counts = members.sum(axis=0)[:, None]
+        moved = np.where(counts > 0, members.T @ points / np.maximum(counts, 1), centres)
+        if np.allclose(moved, centres, rtol=0, atol=1e-12):
+            break
+        centres = moved
+    return centres
+
+
+def _starts(points: DataFrame, columns: Sequence[str], fits: Sequence[tuple[int, int]], max_iter: int,
+            key: str) -> tuple[list[np.ndarray], float]:
+    """The centres of each fit ``(k, seed)`` on a sample, and the sample's largest coordinate."""
+    spark = points.sparkSession
+    sample = (points.orderBy(F.xxhash64(key), key).limit(SAMPLED_POINTS).select(*columns)
+              .toPandas().to_numpy(dtype=float))
+    if not len(sample):
+        return [], 0.0
+
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            centres = [_fit_sample(sample, k, seed, max_iter).ravel() for k, seed in zip(batch["k"], batch["seed"])]
+            yield pd.DataFrame({"fit": batch["fit"], "centres": centres})
+
+    todo = spark.createDataFrame([(i, *f) for i, f in enumerate(fits)], "fit int, k int, seed int")
+    found = todo.repartition(len(fits)).mapInPandas(fit, "fit int, centres array<double>").collect()
+    return ([np.array(r["centres"]).reshape(-1, len(columns)) for r in sorted(found)],
+            float(np.abs(sample).max()))
+
+
+def _cluster_sums(points: DataFrame, columns: Sequence[str], centres: Mapping[int, np.ndarray],
+                  key: str) -> dict[int, pd.DataFrame]:
+    """For every fit: size, sums, squared distances, smallest key and farthest member of each cluster."""
+    sums = [f"sum{i}" for i in range(len(columns))]
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), SLICE_ROWS):
+                some = batch.iloc[at:at + SLICE_ROWS]
+                x, keys = some[list(columns)].to_numpy(dtype=float), some[key].to_numpy()
+                for fit, own in centres.items():
+                    distances = squared_distances(x, own)
+                    cluster, nearest = distances.argmin(axis=1), distances.min(axis=1)
+                    members = pd.DataFrame(x, columns=sums).assign(cluster=cluster, n=1, cost=nearest, first=keys)
+                    total = members.groupby("cluster").agg(
+                        {"n": "sum", "cost": "sum", "first": "min", **dict.fromkeys(sums, "sum")})
+                    far = members.groupby("cluster")["cost"].idxmax()
+                    yield total.reset_index().assign(fit=fit, far=nearest[far], point=list(x[far]))
+
+    found = (points.select(key, *columns)
+             .mapInPandas(add, "fit int, cluster int, n long, cost double, first long, far double, "
+                               f"point array<double>, {', '.join(f'{s} double' for s in sums)}")
+             .groupBy("fit", "cluster")
+             .agg(F.sum("n").alias("n"), F.sum("cost").alias("cost"), F.min("first").alias("first"),
+                  F.max(F.struct("far", "point")).alias("farthest"), *[F.sum(s).alias(s) for s in sums])
+             .toPandas())
+    return {fit: rows.sort_values("cluster") for fit, rows in found.groupby("fit")}
+
+
+def fit_kmeans(points: DataFrame, columns: Sequence[str], ks: Sequence[int], seed: int = 42, starts: int = 1,
+               max_iter: int = 300, tol: float = 1e-9, key: str = "user_id") -> dict[int, KMeansFit]:
+    """For each of ``ks`` the best of ``starts`` fits, which have the seeds from ``seed`` on.
+
+    A fit ends when no centre moves by more than ``tol`` (relative to the
+    largest coordinate), so each centre is its members' mean and every point is
+    nearest its own.  A cluster that loses all members starts again at the point
+    farthest from its centre.  Fewer distinct points than k make fewer clusters,
+    an empty table makes none.
     """
-    vec = with_vector(points, columns).persist()
-    table = vec
-    for k in ks:
-        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features",
-                       predictionCol=f"k{k}").fit(vec)
-        table = model.transform(table)
-    table = cut_lineage(table.drop("features"))
-    vec.unpersist()
-    return table
+    fits = [(k, seed + i) for k in ks for i in range(starts)]
+    centres, largest = _starts(points, columns, fits, max_iter, key)
+    step = tol * max(largest, 1.0)
+    moving = {i: np.round(c / step) * step for i, c in enumerate(centres)}
+    best: dict[int, KMeansFit] = {}
+    for turn in range(max_iter):
+        if not moving:
+            break
+        for i, rows in _cluster_sums(points, columns, moving, key).items():
+            k, own = fits[i][0], rows["cluster"].to_numpy()
+            means = rows.filter(regex=r"^sum\d+$").to_numpy() / rows["n"].to_numpy()[:, None]
+            moved = np.round(means / step) * step
+            far = rows.loc[rows["farthest"].map(lambda f: f["far"]).idxmax(), "farthest"]
+            last = turn + 1 == max_iter
+            if len(moved) < k and far["far"] > step and not last:
+                moving[i] = np.vstack([moved, far["point"]])
+            elif not last and (len(own) < len(moving[i]) or (moved != moving[i]).any()):
+                moving[i] = moved
+            else:
+                cost = float(rows["cost"].sum())
+                if k not in best or cost < best[k].cost * (1 - 1e-9):
+                    numbers = rows["first"].rank().to_numpy().astype(np.int32) - 1
+                    best[k] = KMeansFit(moving[i][own], numbers, cost)
+                del moving[i]
+    return {k: best.get(k, KMeansFit(np.empty((0, len(columns))), np.empty(0, dtype=np.int32), 0.0)) for k in ks}
+
+
+def with_clusters(points: DataFrame, columns: Sequence[str], fits: Mapping[str, KMeansFit]) -> DataFrame:
+    """``points`` with a column for each of ``fits``: the number of the row's cluster."""
+    def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            x = batch[list(columns)].to_numpy(dtype=float)
+            yield batch.assign(**{name: fit.label(x) for name, fit in fits.items()})
+
+    kinds = [f"`{c}` {kind}" for c, kind in points.dtypes] + [f"`{name}` int" for name in fits]
+    return points.mapInPandas(label, ", ".join(kinds))

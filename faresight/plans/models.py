@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,13 +68,19 @@ class ModelPlan:
         projected = reduction.project(self.standardized, self.pca)
         return clustering.stable_layout(projected, "user_id", self.config.layout_parts)
 
+    def fits(self, ks: Sequence[int]) -> dict[int, clustering.KMeansFit]:
+        """The best of several k-means fits of the scores, for each of ``ks``."""
+        return clustering.fit_kmeans(self.scores, self.score_names, ks, self.config.kmeans_seed,
+                                     self.config.kmeans_starts, self.config.kmeans_max_iter)
+
+    @cached_property
+    def kmeans_fit(self) -> clustering.KMeansFit:
+        return self.fits([self.config.k])[self.config.k]
+
     @cached_property
     def kmeans(self) -> DataFrame:
-        labels, _ = clustering.kmeans_labels(self.scores, self.score_names, self.config.k,
-                                             self.config.kmeans_seed,
-                                             self.config.kmeans_max_iter, layout=False,
-                                             starts=self.config.kmeans_starts)
-        return cut_lineage(labels)
+        labelled = clustering.with_clusters(self.scores, self.score_names, {"group_k_means": self.kmeans_fit})
+        return cut_lineage(labelled.select("user_id", "group_k_means"))
 
     @cached_property
     def segments(self) -> DataFrame:
@@ -174,18 +181,12 @@ def cluster_offers(spark: SparkSession, source, config: SegmentationConfig = DEF
 def silhouette_sweep(spark: SparkSession, source, config: SegmentationConfig = DEFAULT) -> DataFrame:
     """Mean silhouette of k-means fits for each k of the sweep, from one distance pass.
 
-    The configured k stands for the clustering that all other jobs use, the best
-    of several starts; every other k is fitted once.
+    Every k gets as many starts as the clustering that all other jobs use.
     """
     m = model_plan(spark, source, config)
-    others = [k for k in config.sweep_ks if k != config.k]
-    table = clustering.with_kmeans(m.scores, m.score_names, others, config.kmeans_seed,
-                                   config.kmeans_max_iter)
-    if config.k in config.sweep_ks:
-        table = cut_lineage(table.join(m.kmeans.withColumnRenamed("group_k_means", f"k{config.k}"),
-                                       "user_id"))
-    names = [f"k{k}" for k in config.sweep_ks]
-    scored = silhouette.silhouette(table, m.score_names, names)
+    fits = {f"k{k}": fit for k, fit in m.fits(config.sweep_ks).items()}
+    table = cut_lineage(clustering.with_clusters(m.scores, m.score_names, fits))
+    scored = silhouette.silhouette(table, m.score_names, list(fits))
     return scored.select(F.substring("labeling", 2, 9).cast("int").alias("k"), "silhouette",
                          "users", "clusters")
 

@@ -20,9 +20,9 @@ def test_best_of_several_starts_is_no_worse_than_any_of_them(spark):
                                      (F.rand(1) + F.col("id") % 7).alias("x"),
                                      (F.rand(2) + F.col("id") % 5).alias("y"))
     points = clustering.stable_layout(points)
-    _, best = clustering.kmeans_labels(points, ["x", "y"], 9, layout=False, starts=4)
-    single = [clustering.kmeans_labels(points, ["x", "y"], 9, seed=42 + i, layout=False)[1] for i in range(4)]
-    assert best.summary.trainingCost <= min(m.summary.trainingCost for m in single) + 1e-9
+    best = clustering.fit_kmeans(points, ["x", "y"], [9], starts=4)[9]
+    single = [clustering.fit_kmeans(points, ["x", "y"], [9], seed=42 + i)[9] for i in range(4)]
+    assert best.cost <= min(fit.cost for fit in single) * (1 + 1e-9)
 
 
 def test_export_folder_survives_a_new_checkpoint_folder(spark, scratch_dir):
