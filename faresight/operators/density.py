@@ -163,21 +163,43 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+#: A node with more than this share of all links is a hub; so there are at most as many hubs as its inverse.
+HUB_SHARE = 1 / 1000
+
+
+def _with_smallest(links: DataFrame, count: int) -> DataFrame:
+    """``(src, dst, m)``: every link with the smallest ``dst`` of its ``src``.
+
+    A hub's links would all meet in one task of a join, so the few hubs are
+    broadcast and only the other nodes' links are shuffled.
+    """
+    smallest = links.groupBy("src").agg(F.min("dst").alias("m"), F.count(F.lit(1)).alias("n"))
+    is_hub = F.col("n") > count * HUB_SHARE
+    hubs = smallest.filter(is_hub).select("src", F.col("m").alias("hub_m"))
+    marked = links.join(F.broadcast(hubs), "src", "left")
+    others = (marked.filter("hub_m is null").join(smallest.filter(~is_hub), "src").select("src", "dst", "m"))
+    return others.unionByName(marked.filter("hub_m is not null").select("src", "dst", F.col("hub_m").alias("m")))
+
+
+def _large_star(edges: DataFrame, count: int) -> DataFrame:
     """Links every neighbour larger than a node to the smallest id around that node."""
-    both = _both_ways(edges)
-    mins = both.groupBy("src").agg(F.min("dst").alias("m"))
-    mins = mins.withColumn("m", F.least("src", "m"))
-    return (both.join(mins, "src").filter(F.col("dst") > F.col("src"))
-            .select(F.col("dst").alias("src"), F.col("m").alias("dst")))
+    return (_with_smallest(_both_ways(edges), 2 * count).filter(F.col("dst") > F.col("src"))
+            .select(F.col("dst").alias("src"), F.least("src", "m").alias("dst")))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, count: int) -> DataFrame:
     """Links a node and its smaller neighbours to the smallest of them."""
-    smaller = _both_ways(edges).filter(F.col("dst") < F.col("src"))
-    mins = smaller.groupBy("src").agg(F.min("dst").alias("m"))
-    spokes = smaller.join(mins, "src").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
-    return spokes.unionByName(mins.select("src", F.col("m").alias("dst")))
+    smaller = edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+    starred = _with_smallest(smaller.filter("src != dst"), count)
+    return (starred.select(F.col("dst").alias("src"), F.col("m").alias("dst"))
+            .unionByName(starred.filter("dst = m").select("src", F.col("m").alias("dst"))))
+
+
+def _written(edges: DataFrame) -> tuple[DataFrame, tuple]:
+    """Distinct links without loops, and their count with two checksums that tell two sets of links apart."""
+    kept = cut_lineage(edges.filter(F.col("src") != F.col("dst")).distinct())
+    return kept, tuple(kept.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("src", "dst")),
+                                F.bit_xor(F.xxhash64(F.lit(1), "dst", "src"))).first())
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
@@ -187,16 +209,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     every component into a star around its smallest id in O(log^2 n) rounds;
     each round's edges are checkpointed so lineage stays short.
     """
-    current = cut_lineage(edges.select("src", "dst").filter(F.col("src") != F.col("dst"))
-                          .distinct())
+    current, state = _written(edges.select("src", "dst"))
     for _ in range(max_rounds):
-        step = _small_star(_large_star(current))
-        step = cut_lineage(step.filter(F.col("src") != F.col("dst")).distinct())
-        same = (step.subtract(current).limit(1).count() == 0
-                and current.subtract(step).limit(1).count() == 0)
-        current = step
-        if same:
+        large, middle = _written(_large_star(current, state[0]))
+        current, after = _written(_small_star(large, middle[0]))
+        if after == state:
             break
+        state = after
     else:
         raise RuntimeError("connected components did not converge")
     centre = (_both_ways(current).groupBy("src").agg(F.min("dst").alias("m"))

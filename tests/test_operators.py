@@ -354,6 +354,23 @@ def test_connected_components_on_a_long_path_and_a_star(spark):
     assert got[1] == 1 and got[2] == 2
 
 
+def test_links_of_a_hub_are_spread(spark):
+    """In a component of 20,000 nodes around one hub, no task of the shuffles gets a large part of the links."""
+    n = 20_000
+    spokes = spark.range(1, n).select(F.col("id").alias("src"), F.lit(0).cast("long").alias("dst"))
+    chain = spark.range(1, n - 1).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
+    for edges in (spokes, spokes.unionByName(chain)):
+        links = density._both_ways(edges)
+        joined = density._with_smallest(links, links.count())
+        assert joined.exceptAll(links.join(links.groupBy("src").agg(F.min("dst").alias("m")), "src")).count() == 0
+        hubs = links.groupBy("src").count().filter(F.col("count") > links.count() * density.HUB_SHARE)
+        light = links.join(hubs, "src", "left_anti").repartition(8, "src").groupBy(F.spark_partition_id()).count()
+        sizes = sorted(r["count"] for r in light.collect())
+        assert hubs.count() == 1 and sizes[-1] < 2 * sizes[len(sizes) // 2]
+        found = density.connected_components(spark.range(n), edges)
+        assert found.filter("component != 0").count() == 0 and found.count() == n
+
+
 def test_small_table_operators(spark):
     df = spark.createDataFrame([(1, None, -2, "x"), (2, 3.0, 0, None), (3, 4.0, None, "z")],
                                "user_id long, v double, nights int, s string")
