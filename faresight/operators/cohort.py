@@ -38,6 +38,11 @@ def sessions_since(sessions: DataFrame, cutoff: str) -> DataFrame:
     return sessions.filter(F.col("session_start") > timestamp_literal(cutoff))
 
 
+def not_before(sessions: DataFrame, moment: str) -> DataFrame:
+    """Sessions starting at ``moment`` or later; a NULL start never qualifies."""
+    return sessions.filter(F.col("session_start") >= timestamp_literal(moment))
+
+
 def distinct_sessions(sessions: DataFrame) -> DataFrame:
     """Exact repeated rows once.
 

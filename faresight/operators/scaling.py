@@ -7,6 +7,7 @@ for the statistics and one fused codegen stage for the output.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from typing import Sequence
 
 from pyspark.sql import DataFrame
@@ -15,12 +16,23 @@ from pyspark.sql import functions as F
 from faresight.operators.cleaning import missing
 
 
-def standardize(df: DataFrame, columns: Sequence[str], key: str = "user_id") -> DataFrame:
-    """``(x - mean) / sd`` with the population deviation; a constant column gives 0.
+@dataclass(frozen=True)
+class Scaling:
+    """Means and population deviations of some columns; a constant column's deviation is 0."""
 
-    A NULL or NaN feature value raises ``ValueError`` naming the column.
-    Output: the key followed by the standardised columns, as doubles.
-    """
+    columns: tuple[str, ...]
+    means: tuple[float, ...]
+    deviations: tuple[float, ...]
+
+    def apply(self, df: DataFrame, key: str = "user_id") -> DataFrame:
+        """The key and ``(x - mean) / deviation`` of each column as doubles; a constant column gives 0."""
+        return df.select(key, *[
+            ((F.col(c).cast("double") - F.lit(mean)) / F.lit(sd)).alias(c) if sd else F.lit(0.0).alias(c)
+            for c, mean, sd in zip(self.columns, self.means, self.deviations)])
+
+
+def fit_scaling(df: DataFrame, columns: Sequence[str]) -> Scaling:
+    """The columns' statistics; a NULL or NaN raises ``ValueError`` naming its column."""
     fields = {f.name: f for f in df.schema.fields}
     stats = df.agg(*[F.avg(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(columns)],
                    *[F.stddev_pop(F.col(c).cast("double")).alias(f"s{i}")
@@ -31,15 +43,18 @@ def standardize(df: DataFrame, columns: Sequence[str], key: str = "user_id") ->
     bad = [c for i, c in enumerate(columns) if stats[f"n{i}"]]
     if bad:
         raise ValueError(f"model features contain missing values: {', '.join(bad)}")
-    out = [F.col(key)]
-    for i, c in enumerate(columns):
-        mean, sd = stats[f"m{i}"], stats[f"s{i}"]
-        # Merged partitions can leave a constant column a tiny deviation, so its range decides.
-        if mean is None or not sd or stats[f"c{i}"]:
-            out.append(F.lit(0.0).alias(c))
-        else:
-            out.append(((F.col(c).cast("double") - F.lit(mean)) / F.lit(sd)).alias(c))
-    return df.select(*out)
+    # Merged partitions can leave a constant column a tiny deviation, so its range decides.
+    deviations = [0.0 if stats[f"c{i}"] else stats[f"s{i}"] or 0.0 for i in range(len(columns))]
+    return Scaling(tuple(columns), tuple(stats[f"m{i}"] or 0.0 for i in range(len(columns))), tuple(deviations))
+
+
+def standardize(df: DataFrame, columns: Sequence[str], key: str = "user_id") -> DataFrame:
+    """``(x - mean) / sd`` with the population deviation; a constant column gives 0.
+
+    A NULL or NaN feature value raises ``ValueError`` naming the column.
+    Output: the key followed by the standardised columns, as doubles.
+    """
+    return fit_scaling(df, columns).apply(df, key)
 
 
 def min_max_scale(df: DataFrame, columns: Sequence[str], key: str = "user_id") -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +34,7 @@ DEFAULT = SegmentationConfig()
 
 # Session columns the metrics read; the shared cohort relation carries only these.
 CORE_SESSION_COLUMNS = ("session_id", "user_id", "trip_id", "session_start", "session_end",
-                        "page_clicks", "flight_booked", "cancellation", "hotel_discount_amount")
+                        "page_clicks", "flight_booked", "hotel_booked", "cancellation", "hotel_discount_amount")
 
 
 @dataclass
@@ -49,6 +50,8 @@ class FeaturePlan:
 
     tables: TravelTables
     config: SegmentationConfig = DEFAULT
+    #: Each gives further per-customer columns, keyed by ``user_id``, for the feature table.
+    added: tuple[Callable[[FeaturePlan], DataFrame], ...] = ()
 
     @cached_property
     def recent(self) -> DataFrame:
@@ -141,7 +144,13 @@ class FeaturePlan:
 
     @cached_property
     def clean_features(self) -> DataFrame:
-        return cleaning.encode_flags(self.imputation.frame).select(*CLEAN_COLUMNS)
+        """The model-ready table with all added columns, which are 0 for customers they lack."""
+        table = cleaning.encode_flags(self.imputation.frame).select(*CLEAN_COLUMNS)
+        for columns in self.added:
+            extra = columns(self)
+            names = [c for c in extra.columns if c != "user_id"]
+            table = cleaning.fill_defaults(table.join(extra, "user_id", "left"), dict.fromkeys(names, 0))
+        return table
 
     @cached_property
     def feature_names(self) -> list[str]:
@@ -158,8 +167,17 @@ CLEAN_COLUMNS = (
 
 
 def plan_for(spark: SparkSession, source, config: SegmentationConfig = DEFAULT,
-             with_personas: bool = False) -> FeaturePlan:
-    return FeaturePlan(load_tables(spark, source, with_personas=with_personas), config)
+             with_personas: bool = False,
+             added: tuple[Callable[[FeaturePlan], DataFrame], ...] = ()) -> FeaturePlan:
+    return FeaturePlan(load_tables(spark, source, with_personas=with_personas), config, added)
+
+
+def fares_and_seats(plan: FeaturePlan) -> DataFrame:
+    """Each customer's mean fare and seats over its sessions that name a valid trip with a flight."""
+    valid = cohort.valid_trip_sessions(plan.cohort_core).select("user_id", "trip_id")
+    flights = plan.tables.flights.select("trip_id", "base_fare_usd", "seats")
+    return (valid.join(flights, "trip_id").groupBy("user_id")
+            .agg(F.avg("base_fare_usd").alias("avg_fare_usd"), F.avg("seats").alias("avg_seats")))
 
 
 # --- cohort path -------------------------------------------------------------

@@ -28,7 +28,7 @@ from faresight.operators import (
     silhouette,
 )
 from faresight.operators.distributed import cut_lineage
-from faresight.plans.features import DEFAULT, FeaturePlan, plan_for
+from faresight.plans.features import DEFAULT, FeaturePlan, fares_and_seats, plan_for
 from faresight.plans.profiles import SUMMARY_COLUMNS
 
 
@@ -50,9 +50,13 @@ class ModelPlan:
     def features(self) -> DataFrame:
         return cut_lineage(self.features_plan.clean_features)
 
+    @cached_property
+    def scaling(self) -> scaling.Scaling:
+        return scaling.fit_scaling(self.features, self.features_plan.feature_names)
+
     @cached_property
     def standardized(self) -> DataFrame:
-        return scaling.standardize(self.features, self.features_plan.feature_names)
+        return self.scaling.apply(self.features)
 
     @cached_property
     def pca(self) -> reduction.PcaModel:
@@ -166,6 +170,17 @@ def kmeans_clusters(spark: SparkSession, source, config: SegmentationConfig = DE
     return model_plan(spark, source, config).kmeans
 
 
+def segments_with_added_features(spark: SparkSession, source,
+                                 config: SegmentationConfig = DEFAULT) -> DataFrame:
+    """Scores and clusters from the feature table with mean fare and seats added.
+
+    Every numeric column of the table takes part, so further columns need only
+    a function in ``added``.
+    """
+    m = ModelPlan(plan_for(spark, source, config, added=(fares_and_seats,)))
+    return clustering.with_clusters(m.scores, m.score_names, {"group_k_means": m.kmeans_fit})
+
+
 def cluster_names(spark: SparkSession, source, config: SegmentationConfig = DEFAULT) -> DataFrame:
     """Persona name of each customer's k-means cluster, from the personas table."""
     return model_plan(spark, source, config, with_personas=True).named

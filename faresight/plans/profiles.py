@@ -130,3 +130,21 @@ def segment_demographics(spark: SparkSession, source,
     joined = plan.user_perks.join(segments_of(plan), "user_id")
     return profiling.crosstab_multi(joined, "booking_segment",
                                     ["gender", "has_children", "home_country"])
+
+
+def segment_value_and_conversion(spark: SparkSession, source,
+                                 config: SegmentationConfig = DEFAULT) -> DataFrame:
+    """Mean value score and share of visits that book, per booking segment.
+
+    A cancelling visit is no booking, though it may repeat the flags of the one
+    it cancels.  The rate is the segment's bookings over its sessions.
+    """
+    plan = plan_for(spark, source, config)
+    books = (F.col("flight_booked") | F.col("hotel_booked")) & ~F.col("cancellation").eqNullSafe(True)
+    visits = plan.cohort_core.groupBy("user_id").agg(F.count(F.lit(1)).alias("sessions"),
+                                                     F.count_if(books).alias("bookings"))
+    return (segments_of(plan).join(value_scores_of(plan), "user_id", "left").join(visits, "user_id", "left")
+            .groupBy("booking_segment")
+            .agg(F.count(F.lit(1)).alias("users"), F.avg("value_score").alias("value_score"),
+                 F.sum("sessions").alias("sessions"), F.sum("bookings").alias("bookings"))
+            .withColumn("conversion_rate", F.col("bookings") / F.col("sessions")))
