@@ -12,7 +12,7 @@ An index (a Parquet table) tells where each document begins.
 
 from __future__ import annotations
 
-import re
+import json
 import zlib
 from functools import lru_cache
 from typing import Iterator
@@ -20,6 +20,7 @@ from typing import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -32,53 +33,72 @@ from faresight.llm.storage import new_folder, saved, text_batches
 
 SEQUENCE_IDS = 1024
 BATCH_SEQUENCES = 64
-CACHED_WORDS = 600_000
+#: Characters of text that are parted into words together.
+CHARS_AT_ONCE = 1 << 24
 #: Latin letters whose small form is one letter.
-LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-įı-ɏ]+")
+LATIN = "^[A-Za-zÀ-ÖØ-öø-įı-ɏ]+$"
 
 
 class WordEncoder:
     """Ids by a tokenizer that lowers letters and never merges across white space or signs.
 
-    Words seen before are looked up.  A new word of Latin letters is looked up
-    once more without capitals and a last full stop or comma; what is still new
-    goes to the tokenizer, many words in one call.
+    Arrow parts many texts into words and numbers the distinct ones, so that
+    each goes to the tokenizer once.  Words of Latin letters are first stripped
+    of capitals and of a last full stop or comma, which leaves fewer.
     """
 
     def __init__(self, definition: str):
         self._library = Tokenizer.from_str(definition)
+        self._plain = _for_lowered_words(definition)
         self.type = np.dtype("<u2" if self._library.get_vocab_size() <= 1 << 16 else "<u4")
-        self._known: dict[str, bytes] = {"": b""}
+        self._signs = [self._library.encode(sign, add_special_tokens=False).ids for sign in ("", ".", ",")]
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
+    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """Ids of each text, without begin or end tokens."""
-        if len(self._known) > CACHED_WORDS:
-            self._known = {"": b""}
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        self._learn({w for words in split for w in words if w not in self._known})
-        known = self._known
-        return [np.frombuffer(b"".join([known[w] for w in words]), dtype=self.type) for words in split]
-
-    def _learn(self, new: set[str]) -> None:
-        known, stems, others = self._known, {}, [w for w in (".", ",") if w not in self._known]
-        for word in new:
-            sign = word[-1] if word[-1] in ".," else ""
-            stem = word[:-1] if sign else word
-            if LATIN.fullmatch(stem):
-                stems[word] = (stem.lower(), sign)
-            else:
-                others.append(word)
-        for word, found in zip(others, self._library.encode_batch_fast(others, add_special_tokens=False)):
-            known[word] = np.array(found.ids, dtype=self.type).tobytes()
-        unknown = list({stem for stem, _ in stems.values() if stem not in known})
-        for at in range(0, len(unknown), 256):
-            some = unknown[at:at + 256]
-            found = self._library.encode(" ".join(some), add_special_tokens=False)
-            ids = np.array(found.ids, dtype=self.type)
-            for stem, own in zip(some, np.split(ids, np.flatnonzero(np.diff(found.word_ids)) + 1)):
-                known[stem] = own.tobytes()
-        for word, (stem, sign) in stems.items():
-            known[word] = known[stem] + known[sign]
+        split = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        pieces, sizes, ids = self._pieces(words.dictionary)
+        starts, place, ends = np.cumsum(sizes) - sizes, words.indices.to_numpy(), split.offsets.to_numpy()
+        for at in range(0, len(texts), 256):
+            some = ends[at:at + 257]
+            used = pieces[place[some[0]:some[-1]]].ravel()
+            upto = np.concatenate([[0], np.cumsum(sizes[used])])
+            # Each piece's ids are copied from where they stand among those of the distinct pieces.
+            every = ids[np.arange(upto[-1]) + np.repeat(starts[used] - upto[:-1], sizes[used])]
+            yield from np.split(every, upto[2 * (some[1:-1] - some[0])])
+
+    def _pieces(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Two pieces for each word, every piece's number of ids, and the ids of all pieces."""
+        sign = np.where(pc.ends_with(words, "."), 1, np.where(pc.ends_with(words, ","), 2, 0))
+        stems = pc.if_else(pa.array(sign > 0), pc.utf8_slice_codeunits(words, 0, -1), words)
+        plain = pc.match_substring_regex(stems, LATIN)
+        lowered = pc.utf8_lower(stems.filter(plain)).dictionary_encode()
+        others = words.filter(pc.invert(plain)).to_numpy(zero_copy_only=False).tolist()
+        found = [*self._signs, *(e.ids for e in self._library.encode_batch_fast(others, add_special_tokens=False))]
+        sizes, ids = [np.array([len(x) for x in found])], [np.array([i for x in found for i in x], dtype=self.type)]
+        distinct = lowered.dictionary.to_numpy(zero_copy_only=False).tolist()
+        for at in range(0, len(distinct), 256):
+            together = self._plain.encode(" ".join(distinct[at:at + 256]), add_special_tokens=False)
+            sizes.append(np.bincount(together.word_ids))
+            ids.append(np.array(together.ids, dtype=self.type))
+        is_plain = plain.to_numpy(zero_copy_only=False)
+        pieces = np.zeros((len(words), 2), dtype=np.int64)
+        pieces[is_plain, 0] = len(found) + lowered.indices.to_numpy()
+        pieces[is_plain, 1] = sign[is_plain]
+        pieces[~is_plain, 0] = len(self._signs) + np.arange(len(others))
+        return pieces, np.concatenate(sizes), np.concatenate(ids)
+
+
+def _for_lowered_words(definition: str) -> Tokenizer:
+    """The same vocabulary and merges for words of small Latin letters parted by blanks.
+
+    Such words need no normalising and no patterns to part them.
+    """
+    plain = json.loads(definition) | {"normalizer": None, "added_tokens": [], "pre_tokenizer": {
+        "type": "Sequence", "pretokenizers": [
+            {"type": "Split", "pattern": {"String": " "}, "behavior": "Removed", "invert": False},
+            {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": False, "use_regex": False}]}}
+    return Tokenizer.from_str(json.dumps(plain))
 
 
 @lru_cache(maxsize=2)
@@ -86,6 +106,19 @@ def _encoder(definition: str) -> WordEncoder:
     return WordEncoder(definition)
 
 
+def _joined(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The batches, joined up to about ``CHARS_AT_ONCE``, as many texts share their words."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += sum(len(t) for t in batch["text"] if t)
+        if size >= CHARS_AT_ONCE:
+            yield pd.concat(held, ignore_index=True)
+            held, size = [], 0
+    if held:
+        yield pd.concat(held, ignore_index=True)
+
+
 class SequenceWriter:
     """Writes ids into one Arrow file; at most one batch of them is held."""
 
@@ -176,12 +209,11 @@ def write_sequences(docs: DataFrame, definition: str, end_id: int = 1, key: str
         encoder = _encoder(definition)
         with system.open_output_stream(own) as sink:
             writer = SequenceWriter(sink, encoder.type)
-            for batch in batches:
+            for batch in _joined(batches):
                 sizes = []
-                for at in range(0, len(batch), 256):
-                    for ids in encoder.encode([t or "" for t in batch["text"][at:at + 256]]):
-                        writer.add(np.append(ids, encoder.type.type(end_id)))
-                        sizes.append(len(ids) + 1)
+                for ids in encoder.encode([t or "" for t in batch["text"]]):
+                    writer.add(np.append(ids, encoder.type.type(end_id)))
+                    sizes.append(len(ids) + 1)
                 ends = first + np.cumsum(sizes, dtype=np.int64)
                 yield pd.DataFrame({"key": batch["key"], "file": f"{uri}/{name}", "part": task.partitionId(),
                                     "first": ends - sizes, "n_tokens": sizes})

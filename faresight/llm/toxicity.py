@@ -116,7 +116,7 @@ def quoted(text: str, start: int, end: int) -> bool:
 
 
 def term_counts(text: str | None, automaton: TermAutomaton) -> tuple[int, int, int, int]:
-    """Exact plain, exact quoted, misspelled plain and misspelled quoted terms, up to 3 of each."""
+    """Exact plain, exact quoted, misspelled plain and misspelled quoted terms."""
     text = text or ""
     counts = [0, 0, 0, 0]
     match = automaton.match
@@ -125,7 +125,7 @@ def term_counts(text: str | None, automaton: TermAutomaton) -> tuple[int, int, i
         for m in WORD.finditer(text):
             if m[0] in hits:
                 counts[2 * (match(m[0].lower()) == 1) + quoted(text, *m.span())] += 1
-    return tuple(min(3, c) for c in counts)
+    return tuple(counts)
 
 
 def _terms_of(word: str) -> list[str]:
@@ -135,16 +135,28 @@ def _terms_of(word: str) -> list[str]:
     return [word + WHOLE, *(word[:n] for n in range(SHORTEST, min(len(word), LONGEST) + 1))]
 
 
-def learn_terms(labelled: DataFrame, most: int = 5000, purity: float = 0.95, support: float = 0.01) -> list[str]:
-    """Terms of ``text`` that mark rows with ``toxic`` 1, chosen from the ``most`` with most surroundings.
+def longest_alike(texts_with: dict[str, int]) -> list[str]:
+    """Of terms that begin alike, the longest that nine tenths of the shortest one's texts have."""
+    groups: dict[str, list[str]] = {}
+    for term in sorted(texts_with, key=lambda t: (len(t), t)):
+        word = term.rstrip(WHOLE)
+        root = next((word[:n] for n in range(SHORTEST, len(word)) if word[:n] in groups), word)
+        groups.setdefault(root, []).append(term)
+    return sorted(max((t for t in terms if texts_with[t] >= 0.9 * texts_with[terms[0]]), key=len)
+                  for terms in groups.values())
+
+
+def learn_terms(labelled: DataFrame, purity: float = 0.95, support: float = 0.01) -> list[str]:
+    """All terms of ``text`` that mark rows with ``toxic`` 1.
 
     A term must occur in a share ``support`` of the toxic texts (and in five), and
     ``purity`` of the texts with it must be toxic after weighing both labels
     equally.  It must also stand between as many different pairs of words, as
-    near copies of one toxic text would make all of its words look toxic.  For
-    the same reason terms are ranked by these pairs and not by their texts.
+    near copies of one toxic text would make all of its words look toxic.
     Beginnings of four to eight letters count as terms; of terms that begin
-    alike, the longest that nearly as many toxic texts have is taken.
+    alike, the longest that nearly as many toxic texts have is taken.  As each
+    term needs its share of the toxic texts, there are at most 1 / ``support``
+    times as many as such a text has on average, however many texts there are.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -171,20 +183,12 @@ def learn_terms(labelled: DataFrame, most: int = 5000, purity: float = 0.95, sup
     rows = (labelled.select("text", "toxic").mapInPandas(count, "term string, toxic int, n long")
             .groupBy("term").agg(toxic.alias("yes"), (F.sum("n") - toxic).alias("no"))
             .filter((F.col("yes") >= least) & (share / (share + (F.col("no") + 1) / texts[0]) >= purity))
-            .join(varied, "term").orderBy(F.desc("pairs"), F.length("term"), "term").limit(most).collect())
-    texts_with = {r["term"]: r["yes"] for r in rows}
-    left = sorted(texts_with, key=lambda t: (len(t), t))
-    chosen = []
-    while left:
-        short = left[0]
-        longer = [t for t in left if t.startswith(short.rstrip(WHOLE))]
-        chosen.append(max((t for t in longer if texts_with[t] >= 0.9 * texts_with[short]), key=len))
-        left = [t for t in left if t not in longer]
-    return sorted(chosen)
+            .join(varied, "term").collect())
+    return longest_alike({r["term"]: r["yes"] for r in rows})
 
 
 def _design(counts: np.ndarray) -> np.ndarray:
-    return np.concatenate([np.ones((len(counts), 1)), counts, counts > 0], axis=1).astype(float)
+    return np.concatenate([np.ones((len(counts), 1)), np.log1p(counts), counts > 0], axis=1).astype(float)
 
 
 @lru_cache(maxsize=2)

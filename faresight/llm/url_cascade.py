@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 import string
 from dataclasses import dataclass
+from typing import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +24,8 @@ from faresight.llm.storage import free_name, saved
 
 HASHES = 7
 BITS_PER_KEY = 10
-#: 32 MB of bits, enough for 26 million listed keys that the pages have.
-MAX_WORDS = 1 << 22
+#: Keys of one cascade at most; its first filter then has 32 MB.  Longer lists are split by a hash.
+MOST_KEYS = 26_000_000
 
 
 def host_of(url: Column) -> Column:
@@ -46,12 +47,14 @@ class BloomLevel:
     number: int
 
     def passes(self, key: Column) -> Column:
-        result = F.lit(True)
-        for place in _places(key, self.number, len(self.bits) * 8):
+        bits = F.lit(self.bits)
+
+        def is_set(place: Column) -> Column:
             at = F.floor(place / 64) * 8 + 8 - F.floor(place % 64 / 8)
-            byte = F.conv(F.hex(F.substring(F.lit(self.bits), at.cast("int"), F.lit(1))), 16, 10)
-            result = result & (F.getbit(byte.cast("int"), (place % 8).cast("int")) == 1)
-        return result
+            byte = F.conv(F.hex(F.substring(bits, at.cast("int"), F.lit(1))), 16, 10)
+            return F.getbit(byte.cast("int"), (place % 8).cast("int")) == 1
+
+        return F.forall(F.array(*_places(key, self.number, len(self.bits) * 8)), is_set)
 
 
 def _places(key: Column, number: int, size: int) -> list[Column]:
@@ -63,9 +66,6 @@ def _places(key: Column, number: int, size: int) -> list[Column]:
 def bloom_level(keys: DataFrame, count: int, number: int) -> BloomLevel:
     """The filter of the ``count`` values of ``key``, packed by Spark and small enough for the driver."""
     words = math.ceil(count * BITS_PER_KEY / 64)
-    if words > MAX_WORDS:
-        raise ValueError(f"{count} keys need more than {MAX_WORDS * 8 >> 20} MB of filter; "
-                         "split the list or raise MAX_WORDS")
     places = keys.select(F.explode(F.array(*_places(F.col("key"), number, words * 64)))
                          .alias("place"))
     bit = F.expr("shiftleft(1L, cast(place % 64 as int))")
@@ -93,6 +93,20 @@ def cascade(listed: DataFrame, universe: DataFrame) -> list[BloomLevel]:
     return levels
 
 
+def cascades(listed: DataFrame, universe: DataFrame) -> Iterator[tuple[Callable[[Column], Column], list[BloomLevel]]]:
+    """Cascades for parts of the keys: whether a key belongs to the part, and the part's levels.
+
+    Only one is built at a time, so a list of any length needs no more room than one part.
+    """
+    parts = max(1, math.ceil(universe.join(listed, "key", "left_semi").count() / MOST_KEYS))
+    for part in range(parts):
+        def belongs(key: Column, part: int = part) -> Column:
+            return F.pmod(F.xxhash64(F.lit("part"), key), F.lit(parts)) == part
+        own = belongs(F.col("key"))
+        if levels := cascade(listed.filter(own), universe.filter(own)):
+            yield belongs, levels
+
+
 def is_listed(levels: list[BloomLevel], key: Column) -> Column:
     """Whether a key of the universe is listed; a missing key is not."""
     result = F.lit(len(levels) % 2 == 1)
@@ -134,19 +148,18 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url",
     universe = saved(parts.select(F.explode(F.array(*keys)).alias("key"))
                      .filter("key is not null").distinct(), "keys")
 
-    def fitting(verdict: str) -> list[Column]:
+    parts = parts.withColumn(k, F.array(*keys)).withColumn(b, F.array().cast(
+        "array<struct<length:int,rule:string,verdict:string>>"))
+    looked_up = 0
+    for verdict in ("allow", "block"):
         listed = rules.filter(F.col("verdict") == verdict).select(F.col("rule").alias("key"))
-        levels = cascade(listed, universe)
-        if not levels:
-            return []
-        found = F.filter(F.col(k), lambda key: is_listed(levels, key))
-        return [F.transform(found, lambda key: F.struct(
-            F.length(key).alias("length"), key.alias("rule"), F.lit(verdict).alias("verdict")))]
-
-    fits = fitting("allow") + fitting("block")
-    if not fits:
-        return undecided
-    parts = parts.withColumn(k, F.array(*keys))
-    best = F.array_max(F.concat(*fits))
-    return (parts.withColumn(b, best).withColumn("rule", F.col(b)["rule"])
-            .withColumn("verdict", F.coalesce(F.col(b)["verdict"], F.lit(default))).drop(b, k))
+        for belongs, levels in cascades(listed, universe):
+            if looked_up >= 2:  # long lists: their filters don't all fit into one plan
+                parts, looked_up = saved(parts, "looked-up"), 0
+            found = F.filter(F.col(k), lambda key: belongs(key) & is_listed(levels, key))
+            parts = parts.withColumn(b, F.concat(b, F.transform(found, lambda key: F.struct(
+                F.length(key).alias("length"), key.alias("rule"), F.lit(verdict).alias("verdict")))))
+            looked_up += 1
+    best = F.array_max(b)
+    return (parts.withColumn("rule", best["rule"])
+            .withColumn("verdict", F.coalesce(best["verdict"], F.lit(default))).drop(b, k))

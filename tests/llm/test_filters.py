@@ -135,3 +135,17 @@ def test_longest_url_rule_decides(spark):
     assert {r["url"]: (r["host"], r["path"], r["rule"], r["verdict"]) for r in got} == cases
     assert url_cascade.judge_urls(pages, rules.limit(0)).filter("verdict = 'allow'").count() == len(cases)
     assert url_cascade.judge_urls(pages.limit(0), rules).count() == 0
+
+
+def test_long_url_lists_are_split(spark, monkeypatch):
+    monkeypatch.setattr(url_cascade, "MOST_KEYS", 40)  # so that 300 rules take several filters
+    rules = [(f"h{i}.example/{'en/' if i % 2 else ''}", "block" if i % 3 else "allow") for i in range(300)]
+    urls = [f"http://www.h{i}.example/{'en' if i % 4 else 'de'}/{i}" for i in range(500)]
+    got = url_cascade.judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"),
+                                 spark.createDataFrame(rules, "rule string, verdict string")).collect()
+    verdicts = dict(rules)
+    for r in got:
+        host, path = r["url"].split("www.")[1].split("/", 1)
+        fits = [k for k in (f"{host}/en/", f"{host}/") if k in verdicts and f"{host}/{path}".startswith(k)]
+        assert (r["rule"], r["verdict"]) == ((fits[0], verdicts[fits[0]]) if fits else (None, "allow"))
+    assert len(got) == len(urls)

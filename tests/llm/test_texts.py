@@ -158,6 +158,15 @@ def test_copies_of_a_long_text_leave_room_for_terms(spark):
     assert terms == ["scoundrel$"]
 
 
+def test_every_good_term_counts(spark):
+    rng = random.Random(9)
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(6000)]  # stand for abuse
+    rows = [(" ".join(rng.sample(words[t % 10::10], 600)), 1) for t in range(100)]
+    rows += [(prose(i, 40), 0) for i in range(400)]
+    terms = toxicity.learn_terms(spark.createDataFrame(rows, "text string, toxic int"))
+    assert len(terms) == len({w[:4] for w in words}) > 5900
+
+
 def test_toxicity_on_held_out_texts(spark, odd_docs, no_docs):
     rng = random.Random(6)
     rows = []
