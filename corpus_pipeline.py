@@ -14,9 +14,13 @@ from faresight.llm import benchmark_overlap, host_rules, sequence_files, simhash
 from faresight.llm.queries import table, tokenizer
 
 
+#: Short documents pass if nothing else speaks against them; most of them are clean.
+LIMITS = host_rules.QualityLimits(min_words=1)
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that fail the quality rules of their host."""
-    return host_rules.passing_documents(docs)
+    return host_rules.passing_documents(docs, limits=LIMITS)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
