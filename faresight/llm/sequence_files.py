@@ -34,7 +34,7 @@ from faresight.llm.storage import new_folder, saved, text_batches
 SEQUENCE_IDS = 1024
 BATCH_SEQUENCES = 64
 #: Characters of text that are parted into words together.
-CHARS_AT_ONCE = 1 << 24
+CHARS_AT_ONCE = 1 << 23
 #: Latin letters whose small form is one letter.
 LATIN = "^[A-Za-zÀ-ÖØ-öø-įı-ɏ]+$"
 
@@ -218,6 +218,7 @@ def write_sequences(docs: DataFrame, definition: str, end_id: int = 1, key: str
                 yield pd.DataFrame({"key": batch["key"], "file": f"{uri}/{name}", "part": task.partitionId(),
                                     "first": ends - sizes, "n_tokens": sizes})
                 first = int(ends[-1]) if sizes else first
+                pa.default_memory_pool().release_unused()  # the worker lives on and serves other jobs
             writer.close()
         system.move(own, f"{path}/{name}")
 
