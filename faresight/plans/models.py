@@ -108,7 +108,9 @@ class ModelPlan:
 
     @cached_property
     def named(self) -> DataFrame:
-        """``(user_id, group_k_means, cluster_name)`` with names from the personas table."""
+        """``(user_id, group_k_means, cluster_name)``; names are NULL where no personas table was loaded."""
+        if self.features_plan.tables.personas is None:
+            return self.kmeans.withColumn("cluster_name", F.lit(None).cast("string"))
         return rules.cluster_offers(self.kmeans, self.personas()) \
                     .select("user_id", "group_k_means", "cluster_name")
 
