@@ -5,7 +5,8 @@ aggregation buffer on one task.  ``exact_quantiles`` instead range-partitions th
 distinct values, counts them per partition, and turns partition totals (one
 small row per partition) into offsets, so no task ever holds more than its own
 range.  ``with_positions`` numbers rows in a global order the same way, without
-an unpartitioned window.
+an unpartitioned window over the rows.  The offsets are a small table that is
+joined, so the plan's size does not depend on the number of partitions.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -79,14 +81,12 @@ def with_positions(df: DataFrame, order: Sequence[str], name: str = "position",
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id()))
     ranged = cut_lineage(ranged)
-    counts = {r["_pid"]: r["count"] for r in ranged.groupBy("_pid").count().collect()}
-    offsets, running = [], 0
-    for pid in sorted(counts):
-        offsets += [F.lit(pid), F.lit(running)]
-        running += counts[pid]
-    offset = F.element_at(F.create_map(*offsets), F.col("_pid")) if offsets else F.lit(0)
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)  # a row a partition
+    offsets = ranged.groupBy("_pid").count().select(
+        "_pid", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_offset"))
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
-    return ranged.withColumn(name, (offset + local).cast("long")).drop("_pid", "_mid")
+    return (ranged.join(F.broadcast(offsets), "_pid")
+            .withColumn(name, (F.col("_offset") + local).cast("long")).drop("_pid", "_mid", "_offset"))
 
 
 def _running_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -135,58 +135,25 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
               .sortWithinPartitions("name", "value")
               .mapInPandas(_running_counts, _RUNNING_SCHEMA))
     ranged = cut_lineage(ranged)
-    totals = ranged.groupBy("pid", "name").agg(F.max("local_end").alias("total")).collect()
-    per_name: dict[str, list[tuple[int, int]]] = {}
-    for row in totals:
-        per_name.setdefault(row["name"], []).append((row["pid"], row["total"]))
-    offsets: dict[tuple[int, str], int] = {}
-    sizes: dict[str, int] = {}
-    for key, items in per_name.items():
-        running = 0
-        for pid, total in sorted(items):
-            offsets[(pid, key)] = running
-            running += total
-        sizes[key] = running
-    wanted: dict[str, set[int]] = {}
-    for c in cols:
-        n = sizes.get(c, 0)
-        if n == 0:
-            continue
-        ranks = set()
-        for p in probs:
-            pos = p * (n - 1)
-            ranks.update({int(math.floor(pos)), int(math.ceil(pos))})
-        wanted[c] = ranks
-    result: dict[str, list[float | None]] = {c: [None] * len(probs) for c in cols}
-    if not wanted:
-        return result
-    pairs = []
-    for (pid, key), off in offsets.items():
-        pairs += [F.lit(f"{pid}\u0001{key}"), F.lit(off)]
-    offset = F.element_at(F.create_map(*pairs),
-                          F.concat(F.col("pid").cast("string"), F.lit("\u0001"), F.col("name")))
-    end = offset + F.col("local_end")
-    start = end - F.col("cnt")
-    hit = None
-    for key, ranks in wanted.items():
-        for r in ranks:
-            cond = (F.col("name") == F.lit(key)) & (start <= F.lit(r)) & (F.lit(r) < end)
-            hit = cond if hit is None else hit | cond
-    rows = ranged.filter(hit).select("name", "value", start.alias("s"), end.alias("e")).collect()
-
-    def at(key: str, r: int) -> float:
-        for row in rows:
-            if row["name"] == key and row["s"] <= r < row["e"]:
-                return row["value"]
-        raise RuntimeError(f"rank {r} of {key} not found")
-
-    for c, ranks in wanted.items():
-        n = sizes[c]
-        out = []
-        for p in probs:
-            pos = p * (n - 1)
-            lo, hi = int(math.floor(pos)), int(math.ceil(pos))
-            vlo, vhi = at(c, lo), at(c, hi)
-            out.append(vlo + (vhi - vlo) * (pos - lo))
-        result[c] = out
-    return result
+    totals = ranged.groupBy("pid", "name").agg(F.max("local_end").alias("total"))  # a row a partition and column
+    each = Window.partitionBy("name")
+    earlier = each.orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("pid", "name", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("offset"),
+                            F.sum("total").over(each).alias("size"))
+    places = [F.lit(float(p)) * (F.col("size") - 1) for p in probs]
+    ranks = F.array_distinct(F.array(*[rank(place) for place in places for rank in (F.floor, F.ceil)]))
+    end = F.col("offset") + F.col("local_end")
+    hits = F.filter(ranks, lambda r: (r >= end - F.col("cnt")) & (r < end))
+    found = (ranged.join(F.broadcast(offsets), ["pid", "name"])
+             .select("name", "value", "size", F.explode(hits).alias("rank")).collect())
+    sizes = {r["name"]: r["size"] for r in found}
+    at = {(r["name"], r["rank"]): r["value"] for r in found}
+
+    def quantile(name: str, p: float) -> float | None:
+        if name not in sizes:
+            return None
+        place = p * (sizes[name] - 1)
+        low, high = at[name, math.floor(place)], at[name, math.ceil(place)]
+        return low + (high - low) * (place - math.floor(place))
+
+    return {c: [quantile(c, p) for p in probs] for c in cols}

@@ -15,12 +15,15 @@ from faresight.sources.sinks import (
     write_by_perk,
     write_csv,
 )
+from faresight.sources.versions import latest_version, new_version
 
 __all__ = [
     "TABLE_SCHEMAS",
     "TravelTables",
+    "latest_version",
     "load_tables",
     "load_tables_jdbc",
+    "new_version",
     "read_table",
     "run_sql",
     "read_csv_folder",

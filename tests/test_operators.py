@@ -154,6 +154,21 @@ def test_positions_follow_a_global_order(spark):
     assert sorted((r["position"], r["id"]) for r in got) == [(i, r[0]) for i, r in enumerate(order)]
 
 
+def test_position_plans_do_not_grow_with_partitions(spark):
+    def size(parts):
+        numbered = distributed.with_positions(spark.range(300).toDF("id"), ["id"], parts=parts)
+        return len(numbered._jdf.queryExecution().optimizedPlan().toString())
+    assert size(60) < size(2) * 1.1
+
+
+def test_quantiles_of_several_columns_with_gaps(spark):
+    df = spark.createDataFrame([(1.0, None, None), (float("nan"), 5.0, None), (4.0, 7.0, None)],
+                               "a double, b double, empty double")
+    got = distributed.exact_quantiles(df, ["a", "b", "empty"], [0.0, 0.5])
+    assert got == {"a": [1.0, 2.5], "b": [5.0, 6.0], "empty": [None, None]}
+    assert distributed.exact_quantiles(df.limit(0), ["a"], [0.5]) == {"a": [None]}
+
+
 def test_standardize_uses_population_deviation(spark):
     df = spark.createDataFrame([(1, 1.0, 5.0), (2, 2.0, 5.0), (3, 4.0, 5.0), (4, 7.0, 5.0)],
                                "user_id long, a double, c double")
