@@ -1,10 +1,13 @@
 """Token counts of byte-level BPE texts by a finite-state transducer.
 
 The tokenizer first cuts a text into pieces (words with their space, numbers,
-signs, white space) and then merges bytes within each piece.  The cutting is
-compiled into a deterministic automaton over kinds of characters whose
-transitions tell where a piece begins; a piece's token count is what the
-transition into the next piece emits.
+signs, white space) and then merges bytes within each piece.  Both steps are
+compiled from the tokenizer's file.  The cutting becomes a deterministic
+automaton over kinds of characters whose transitions tell where a piece begins.
+The merging becomes a transducer whose states are tokens: it may go from one
+token to the next if no merge would reach across their border, and each such
+step emits one token.  One path alone reads a piece, so its steps are the
+piece's count.  Counts of pieces met before are kept.
 
 Texts are read in parallel chunks.  A chunk's effect is a map from the state
 before it to the state after it.  Composing these maps from the first chunk on
@@ -100,11 +103,89 @@ def compose(maps: np.ndarray) -> np.ndarray:
     return total
 
 
+def _byte_signs() -> dict[int, str]:
+    """The sign that stands for each byte in a byte-level file: itself if it is visible, else one from U+0100 on."""
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    return {b: chr(b if b in visible else next(others)) for b in range(256)}
+
+
+class PieceTransducer:
+    """Token counts of single pieces, from the merges of a byte-level BPE file.
+
+    Merges apply in the order of their ranks, so the outer symbols of a token
+    exist from their own merge until the merge that takes them up.  Two tokens
+    may stand side by side unless a merge joins two symbols at their border
+    while both exist; of equal merges the left one comes first.
+    """
+
+    _NEVER = 1 << 30
+
+    def __init__(self, merges: list[str] | list[list[str]]):
+        pairs = [tuple(m.split(" ") if isinstance(m, str) else m) for m in merges]
+        self._signs = _byte_signs()
+        self._ranks = {pair: rank for rank, pair in enumerate(pairs)}
+        # For each token its outer symbols at either end, with the rank of the merge that takes them up.
+        self._left = {sign: [(sign, self._NEVER)] for sign in self._signs.values()}
+        self._right = dict(self._left)
+        self._follows: dict[tuple[str, str], bool] = {}
+        for rank, (a, b) in enumerate(pairs):
+            token = a + b
+            if token not in self._left and a in self._left and b in self._left and self._apart(a, b, rank):
+                self._left[token] = self._taken_up(self._left[a], rank) + [(token, self._NEVER)]
+                self._right[token] = self._taken_up(self._right[b], rank) + [(token, self._NEVER)]
+        self._begun = {token[:n] for token in self._left for n in range(1, len(token))}
+
+    @staticmethod
+    def _taken_up(symbols: list[tuple[str, int]], rank: int) -> list[tuple[str, int]]:
+        return symbols[:-1] + [(symbols[-1][0], rank)]
+
+    def _apart(self, a: str, b: str, before: int) -> bool:
+        """Whether no merge of a rank under ``before`` reaches across the border of tokens ``a`` and ``b``."""
+        ranks = self._ranks
+        for x, x_ends in self._right[a]:
+            for y, y_ends in self._left[b]:
+                rank = ranks.get((x, y), before)
+                if rank < before and rank < x_ends and rank <= y_ends:
+                    return False
+        return True
+
+    def count(self, piece: str) -> int:
+        """Steps of the one path of tokens through ``piece``."""
+        text = piece.encode().decode("latin-1").translate(self._signs)
+        tokens, begun, follows = self._left, self._begun, self._follows
+        if text in tokens:
+            return 1
+        n = len(text)
+        last: list[str | None] = [None] * (n + 1)  # the token that ends here on the path to this place
+        steps = [0] * (n + 1)
+        for start in range(n):
+            before, step = last[start], steps[start] + 1
+            for end in range(start + 1, n + 1):
+                token = text[start:end]
+                if token in tokens and last[end] is None:
+                    if before is None:
+                        fits = True
+                    elif (fits := follows.get((before, token))) is None:
+                        fits = follows[before, token] = self._apart(before, token, self._NEVER)
+                    if fits:
+                        last[end], steps[end] = token, step
+                if token not in begun:
+                    break
+        if len(follows) > CACHED_PIECES:
+            follows.clear()
+        return steps[n]
+
+
 class TokenCounter:
-    """Counts tokens as the tokenizers library does for a byte-level BPE file."""
+    """Counts tokens as the tokenizers library does for a byte-level BPE file.
+
+    The library itself only tells what kind of character each code point is.
+    """
 
     def __init__(self, definition: str):
         self._library = Tokenizer.from_str(definition)
+        self._transducer = PieceTransducer(json.loads(definition)["model"]["merges"])
         added = [t["content"] for t in json.loads(definition)["added_tokens"]]
         self._added = re.compile("|".join(map(re.escape, sorted(added, key=len, reverse=True)))) if added else None
         self._kinds = np.full(0x110000, UNKNOWN, dtype=np.uint8)  # learned as characters are met
@@ -164,9 +245,8 @@ class TokenCounter:
         known = self._counts
         if len(known) > CACHED_PIECES:
             known.clear()
-        new = list({p for p in pieces if p not in known})
-        for piece, found in zip(new, self._library.encode_batch_fast(new, add_special_tokens=False)):
-            known[piece] = len(found.ids)
+        for piece in {p for p in pieces if p not in known}:
+            known[piece] = self._transducer.count(piece)
         sums = np.concatenate(([0], np.cumsum([known[p] for p in pieces], dtype=np.int64)))
         upto = sums[np.searchsorted(starts, ends)]
         return np.diff(upto, prepend=0).tolist()

@@ -82,6 +82,35 @@ def test_token_counts_equal_the_library():
     assert token_transducer.TokenCounter(definition).counts(texts) == want
 
 
+def _merged(text, merges):
+    """Tokens of a text by the definition: the merge of lowest rank first, from the left."""
+    parts = list(text)
+    while pairs := [p for p in zip(parts, parts[1:]) if p in merges]:
+        a, b = min(pairs, key=merges.get)
+        at, joined = 0, []
+        while at < len(parts):
+            both = tuple(parts[at:at + 2]) == (a, b)
+            joined.append(a + b if both else parts[at])
+            at += 1 + both
+        parts = joined
+    return len(parts)
+
+
+def test_transducer_equals_merging_step_by_step():
+    rng = random.Random(8)
+    for _ in range(30):
+        known, merges = ["a", "b", "c"], {}
+        while len(merges) < 14:
+            pair = rng.choice(known), rng.choice(known)
+            if "".join(pair) not in known:
+                merges[pair] = len(merges)
+                known.append("".join(pair))
+        transducer = token_transducer.PieceTransducer([list(m) for m in merges])
+        for _ in range(150):
+            text = "".join(rng.choice("aabc") for _ in range(rng.randint(1, 16)))
+            assert transducer.count(text) == _merged(text, merges), (text, merges)
+
+
 def test_state_maps_compose_like_single_steps():
     rng = np.random.default_rng(3)
     maps = rng.integers(0, 8, (8, 37)).astype(np.uint8)
