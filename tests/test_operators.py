@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -245,6 +246,29 @@ def test_silhouette_many_blocks_matches_brute_force(spark):
     assert chosen == {u for _, u in hashes[:100]}
 
 
+def test_silhouette_in_single_precision_keeps_near_copies_apart(spark, monkeypatch):
+    monkeypatch.setattr(silhouette, "DOUBLE_POINTS", 0)
+    rng = np.random.default_rng(5)
+    lab = rng.integers(0, 3, 200)
+    x = 50.0 + lab[:, None] * [0.01, 0.02] + rng.normal(size=(200, 2)) * 1e-3
+    x[:20] += 30.0
+    df = spark.createDataFrame([(i, *map(float, x[i]), int(lab[i])) for i in range(200)],
+                               "user_id long, a double, b double, lab int")
+    got = silhouette.silhouette(df, ["a", "b"], ["lab"]).first()["silhouette"]
+    assert got == pytest.approx(_brute_silhouette(x, lab), abs=1e-5)
+
+
+def test_silhouette_sums_travel_by_part_not_by_point():
+    rng = np.random.default_rng(6)
+    clusters = silhouette.Clusters([np.arange(4), np.arange(2)], [np.full(4, 500.0), np.full(2, 1000.0)])
+    side = {"vecs": rng.normal(size=2000), "x_p": np.arange(1000) % 4, "x_q": np.arange(1000) % 2}
+    row = {f"{s}_{name}": [value] for s in "ab" for name, value in side.items()}
+    kernel = silhouette._pair_kernel(2, ["p", "q"], clusters, np.float64)
+    sent = pd.concat(kernel([pd.DataFrame({"a_block": [0], "b_block": [1], **row})]))
+    assert len(sent) == 2  # one part for each block, whatever the clusters
+    assert all(len(sums) == 1000 * 6 for sums in sent["sums"])
+
+
 def test_k_distance_small_example(spark):
     pts = _points(spark, [0, 1, 2, 3, 10, 11, 12, 30])
     nn = neighbors.nearest_neighbors(pts, ["x"], k=3)
