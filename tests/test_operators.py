@@ -246,6 +246,15 @@ def test_silhouette_many_blocks_matches_brute_force(spark):
     assert chosen == {u for _, u in hashes[:100]}
 
 
+def test_within_agrees_with_differences_up_to_the_last_digit():
+    rng = np.random.default_rng(8)
+    grid = rng.integers(0, 4, (300, 12)) * 0.1 + 7.0  # many pairs lie exactly at the radius
+    far = np.vstack([grid, rng.normal(size=(300, 12)) * 30])
+    for radius in (0.0, 0.4, 1.0):
+        expected = pairwise.pairwise_distances(far, grid) <= radius
+        assert np.array_equal(pairwise.within(far, grid, radius), expected)
+
+
 def test_silhouette_in_single_precision_keeps_near_copies_apart(spark, monkeypatch):
     monkeypatch.setattr(silhouette, "DOUBLE_POINTS", 0)
     rng = np.random.default_rng(5)
