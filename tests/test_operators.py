@@ -246,6 +246,13 @@ def test_silhouette_many_blocks_matches_brute_force(spark):
     assert chosen == {u for _, u in hashes[:100]}
 
 
+def test_neighbour_search_does_not_shuffle_a_block_with_each_search(spark):
+    points = spark.range(200).select(F.col("id").alias("user_id"), F.rand(1).alias("x"), F.rand(2).alias("y"))
+    found = neighbors.nearest_neighbors(points, ["x", "y"], k=3, block_rows=20)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(box" in plan and "hashpartitioning(from_box" not in plan
+
+
 def test_within_agrees_with_differences_up_to_the_last_digit():
     rng = np.random.default_rng(8)
     grid = rng.integers(0, 4, (300, 12)) * 0.1 + 7.0  # many pairs lie exactly at the radius
