@@ -296,6 +296,20 @@ def test_k_distance_small_example(spark):
     assert [r["user_id"] for r in positions] == [2, 3, 6, 1, 4, 5, 7, 8]
 
 
+def test_points_are_not_sent_to_each_of_many_boxes_in_reach(spark, monkeypatch):
+    names, sent, spread = list("abcdef"), [], neighbors.spread_pairs
+
+    def counted(pairs, *columns):
+        if "bounds" in pairs.columns:
+            sent.append(pairs.agg(F.sum(F.size("ids"))).first()[0])
+        return spread(pairs, *columns)
+
+    monkeypatch.setattr(neighbors, "spread_pairs", counted)
+    points = spark.range(1000).select(F.col("id").alias("user_id"), *[F.rand(i).alias(c) for i, c in enumerate(names)])
+    neighbors.nearest_neighbors(points, names, k=3, block_rows=10)  # 128 boxes, most of them in reach
+    assert 1000 <= sent[0] <= 16 * 1000
+
+
 def test_nearest_neighbors_many_blocks_match_brute_force(spark):
     rng = np.random.default_rng(2)
     x = np.round(rng.normal(size=(120, 2)), 1)  # rounding makes distance ties
