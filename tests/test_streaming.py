@@ -41,3 +41,15 @@ def test_session_metrics_read_and_keep_each_session_once(spark, tmp_path):
     run()  # the same sessions once more, after a restart
     got = {tuple(r) for r in jobs.session_metrics_view(spark, folders[1]).collect()}
     assert got == {(user, 30, 10, 30.0, 2.0) for user in range(4)}
+
+
+def test_active_users_keep_their_state_on_disk(spark, tmp_path):
+    rows = spark.range(24).select(
+        F.concat(F.lit("s"), F.col("id")).alias("session_id"), F.when(F.col("id") < 16, F.col("id") % 2).alias("user_id"),
+        F.lit("2023-02-01 10:00:00").alias("session_start"))
+    _table(rows, "sessions").write.parquet(str(tmp_path / "input"))
+    folders = [str(tmp_path / name) for name in ("input", "output", "checkpoint")]
+    query = jobs.start_active_users(spark, *folders)
+    query.awaitTermination()
+    assert all("rocksdbGetCount" in s["customMetrics"] for s in query.lastProgress["stateOperators"])
+    assert {tuple(r) for r in jobs.active_users_view(spark, folders[1]).collect()} == {(0, 8), (1, 8)}
