@@ -274,6 +274,17 @@ def test_silhouette_in_single_precision_keeps_near_copies_apart(spark, monkeypat
     assert got == pytest.approx(_brute_silhouette(x, lab), abs=1e-5)
 
 
+def test_one_far_point_does_not_make_all_distances_exact(monkeypatch):
+    x = np.random.default_rng(5).normal(size=(400, 3))
+    x[7] = 3000.0
+    squares, again = pairwise.SquaredDistances(x, x, np.float32), []
+    exact = squares.exact
+    monkeypatch.setattr(squares, "exact", lambda i, j: again.append(len(i)) or exact(i, j))
+    got = silhouette._distances(squares, slice(0, 400), slice(0, 400))
+    assert 400 <= sum(again) < 4000  # a point and itself, and near pairs, of 160,000
+    assert np.allclose(got, pairwise.pairwise_distances(x, x), rtol=1e-3)
+
+
 def test_silhouette_sums_travel_by_part_not_by_point():
     rng = np.random.default_rng(6)
     clusters = silhouette.Clusters([np.arange(4), np.arange(2)], [np.full(4, 500.0), np.full(2, 1000.0)])
