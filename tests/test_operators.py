@@ -274,6 +274,14 @@ def test_silhouette_in_single_precision_keeps_near_copies_apart(spark, monkeypat
     assert got == pytest.approx(_brute_silhouette(x, lab), abs=1e-5)
 
 
+def test_neighbour_counts_leave_out_points_without_neighbours():
+    blocks = pd.DataFrame({"a_block": ["p", "p"], "b_block": ["q", "p"], "a_ids": [[1, 2], [1, 2]],
+                           "b_ids": [[3, 4], [1, 2]], "a_vecs": [[0.0, 5.0], [0.0, 5.0]],
+                           "b_vecs": [[0.5, 9.0], [0.0, 5.0]]})
+    found = list(density._count_kernel(1, 1.0)(iter([blocks])))
+    assert [list(map(tuple, f.to_numpy())) for f in found] == [[(1, 1), (3, 1), (1, 1), (2, 1)]]
+
+
 def test_one_far_point_does_not_make_all_distances_exact(monkeypatch):
     x = np.random.default_rng(5).normal(size=(400, 3))
     x[7] = 3000.0
